@@ -72,13 +72,18 @@ def product_running_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_by_subcategory_frame(order_details: DataFrame, current: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Numeric sums per subcategory id (a hash aggregate), named afterwards
+    from the small lookup."""
     per_product = _line_sums(order_details, "product_id")
     assigned = assign_subcategory(per_product, current, lookup)
-    return assigned.groupBy("subcategory_id").agg(
-        F.max("subcategory_name").alias("subcategory_name"),
+    sums = assigned.groupBy("subcategory_id").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.sum("total_qty").cast("bigint").alias("total_qty"),
         F.sum("total_amount").cast("double").alias("total_amount"))
+    names = R.checked_broadcast(lookup.select(F.col("product_subcategory_id").alias("subcategory_id"),
+                                              "subcategory_name"))
+    return sums.join(names, "subcategory_id", "left").select(
+        "subcategory_id", "subcategory_name", "n_lines", "total_qty", "total_amount")
 
 
 def sales_by_subcategory(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -75,6 +75,20 @@ def product_sales_subcategory_frame(order_details: DataFrame, products: DataFram
         "total_qty", "total_amount")
 
 
+def sales_report_frame(order_details: DataFrame, dim: DataFrame, fields: list[str]) -> DataFrame:
+    """One row per kept product id with the first match's ``fields``,
+    ``n_matches``, the totals and the rendered report ``line``.  Sales are
+    summed once; the product side is gathered once per id, and both the typed
+    result and the report line come from that single join."""
+    totals = R.having_positive_qty(product_totals_frame(order_details))
+    matches = R.collect_matches(dim, "product_id", fields)
+    joined = R.join_fact_dimension(totals, matches)
+    first = F.get(F.col("matches"), 0)
+    prefix = render_prefix("product_id", "matches", fields)
+    return joined.select("product_id", *[first[f].alias(f) for f in fields], "n_matches", "total_qty",
+                         "total_amount", render_report_line(prefix, "total_qty", "total_amount").alias("line"))
+
+
 def report_lines_frame(order_details: DataFrame, products: DataFrame, lookup: DataFrame | None = None,
                        on_missing: str = "error") -> DataFrame:
     """``(product_id, line)`` report lines: every matching product row sorted
@@ -83,11 +97,7 @@ def report_lines_frame(order_details: DataFrame, products: DataFrame, lookup: Da
         dim, fields = products.select("product_id", *PRODUCT_ATTRS), PRODUCT_ATTRS
     else:
         dim, fields = enrich_products_frame(products, lookup, on_missing), PRODUCT_SUB_ATTRS
-    totals = R.having_positive_qty(product_totals_frame(order_details))
-    matches = R.collect_matches(dim, "product_id", fields)
-    joined = totals.join(matches, "product_id", "left")
-    prefix = render_prefix("product_id", "matches", fields)
-    return joined.select("product_id", render_report_line(prefix, "total_qty", "total_amount").alias("line"))
+    return sales_report_frame(order_details, dim, fields).select("product_id", "line")
 
 
 def documented_frame(order_details: DataFrame, products: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
@@ -148,8 +158,9 @@ def product_sales(spark: SparkSession, base_dir: str, output_dir: str | None = N
     the report as text lines in product-id order (replacing ``output_dir``),
     then returns the staged table."""
     od, pr = T.order_details(spark, base_dir), T.products(spark, base_dir)
-    return _run_report_job(spark, product_sales_frame(od, pr),
-                           report_lines_frame(od, pr), "product-sales", output_dir)
+    frame = sales_report_frame(od, pr.select("product_id", *PRODUCT_ATTRS), PRODUCT_ATTRS)
+    return _run_report_job(spark, frame, "product-sales", output_dir).select(
+        "product_id", "product_name", "product_number", "n_matches", "total_qty", "total_amount")
 
 
 def product_sales_subcategory(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -157,9 +168,11 @@ def product_sales_subcategory(spark: SparkSession, base_dir: str, output_dir: st
     subcategory id."""
     od, pr = T.order_details(spark, base_dir), T.products(spark, base_dir)
     lookup = subcategory_lookup_frame(T.product_subcategories(spark, base_dir))
-    return _run_report_job(spark, product_sales_subcategory_frame(od, pr, lookup, "error"),
-                           report_lines_frame(od, pr, lookup, "error"), "product-sales-subcategory",
-                           output_dir)
+    enriched = enrich_products_frame(pr, lookup, "error")
+    frame = sales_report_frame(od, enriched, PRODUCT_SUB_ATTRS)
+    return _run_report_job(spark, frame, "product-sales-subcategory", output_dir).select(
+        "product_id", "product_name", "product_number", "subcategory_name", "n_matches", "total_qty",
+        "total_amount")
 
 
 def product_sales_subcategory_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,11 +222,13 @@ def secondary_sort(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ file jobs
 
 
-def _run_report_job(spark: SparkSession, result: DataFrame, lines: DataFrame, purpose: str,
-                    output_dir: str | None) -> DataFrame:
+def _run_report_job(spark: SparkSession, frame: DataFrame, purpose: str, output_dir: str | None) -> DataFrame:
+    """Stage the typed result with its report lines once, then write the lines
+    as text in product-id order (replacing ``output_dir``) from the staged table."""
     work = fresh_work_dir(spark, purpose)
-    staged = sinks.write_staged_table(result, f"{work}/result", key="product_id")
-    sinks.sink_report_text(lines, output_dir or f"{work}/report", order_by="product_id")
+    staged = sinks.write_staged_table(frame, f"{work}/result", key="product_id")
+    sinks.sink_report_text(staged.select("product_id", "line"), output_dir or f"{work}/report",
+                           order_by="product_id")
     return staged
 
 
