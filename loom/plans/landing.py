@@ -303,3 +303,35 @@ SCAN_SUBCATEGORIES_TSV_SQL = f"""
 SELECT CAST(f[1] AS BIGINT) AS subcategory_id, f[3] AS subcategory_name, line_no AS pos
 FROM {_STATUS} WHERE feed = 'product_subcategory'
 """
+
+LANDING_STATUS_COUNTS_SQL = f"SELECT feed, status, count(*) AS n_lines FROM {_STATUS} GROUP BY 1, 2"
+
+_CONTENT = f"""(SELECT feed, file_name,
+    list(CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END
+         ORDER BY CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END) AS content
+  FROM {_STATUS} WHERE status = 'ok' GROUP BY 1, 2)"""
+
+DUPLICATE_LANDING_FILES_SQL = f"""
+SELECT a.file_name, min(b.file_name) AS original
+FROM {_CONTENT} a JOIN {_CONTENT} b ON a.feed = b.feed AND a.content = b.content AND b.file_name < a.file_name
+GROUP BY a.file_name
+"""
+
+UPSERT_ORDER_DETAILS_SQL = f"""
+WITH target AS (
+  SELECT * EXCLUDE (rn), 1 AS from_target FROM (
+    SELECT *, row_number() OVER (PARTITION BY sales_order_detail_id
+                                 ORDER BY modified_date DESC, received_at DESC, rowguid DESC) AS rn
+    FROM order_details) WHERE rn = 1),
+source AS (
+  SELECT sales_order_id, sales_order_detail_id, carrier_tracking_number, order_qty, product_id, special_offer_id,
+         unit_price, unit_price_discount, line_total, rowguid, modified_date,
+         CAST(NULL AS TIMESTAMPTZ) AS received_at, 0 AS from_target
+  FROM ({LOAD_ORDER_DETAIL_FILES_SQL})),
+both_sides AS (SELECT * FROM target UNION ALL BY NAME SELECT * FROM source)
+SELECT sales_order_id, sales_order_detail_id, carrier_tracking_number, order_qty, product_id, special_offer_id,
+       unit_price, unit_price_discount, line_total, rowguid, modified_date, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY sales_order_detail_id
+                                   ORDER BY modified_date DESC NULLS LAST, from_target DESC, rowguid DESC) AS rn
+      FROM both_sides) WHERE rn = 1
+"""

@@ -310,3 +310,12 @@ SECONDARY_SORT_SQL = f"""
 SELECT *, CAST(rank() OVER (PARTITION BY product_id ORDER BY record_type) AS BIGINT) AS pos
 FROM ({UNION_TAGGED_SQL})
 """
+
+COLLECT_MATCHES_SQL = """
+SELECT product_id, count(*) AS n_matches,
+       list({'product_name': product_name, 'product_number': product_number}
+            ORDER BY product_name, product_number) AS matches,
+       string_agg(CAST(product_id AS VARCHAR) || ', ' || product_name || ', ' || product_number, ', '
+                  ORDER BY product_name, product_number) AS prefix
+FROM products GROUP BY product_id
+"""

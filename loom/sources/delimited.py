@@ -67,6 +67,15 @@ def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_TEXT)
 
 
+def project_delimited(lines: DataFrame, spec: dict[str, tuple[int, str]], sep: str = "\t",
+                      line: str = "line") -> DataFrame:
+    """Split each line on the literal ``sep`` (one trailing CR dropped, empty
+    fields kept) and project ``{name: (position, type)}``.  Casts are strict:
+    a missing field or a value that does not parse fails the job."""
+    parts = F.split(without_trailing_cr(line), "\\Q" + sep + "\\E", -1)
+    return lines.select(*[parts.getItem(pos).cast(kind).alias(name) for name, (pos, kind) in spec.items()])
+
+
 def empty_to_null(c: Column) -> Column:
     return F.when(c != "", c)
 
