@@ -9,6 +9,8 @@ twice.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from loom.session import fresh_work_dir
 
 LOAD_KEY = ["file_name", "line_no"]
 
+log = logging.getLogger(__name__)
+
 
 # ------------------------------------------------------------------ frames
 
@@ -77,10 +81,15 @@ def quarantine_lines(validated: DataFrame, target: str) -> int:
 
 
 def validate_landing_lines(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Status of every delivered line; non-ok lines go to the quarantine table."""
-    validated = validated_frame(T.landing_lines(spark, base_dir))
-    quarantine_lines(validated, quarantine_dir or f"{fresh_work_dir(spark, 'quarantine')}/lines")
-    return validated.select("feed", "file_name", "line_no", "status")
+    """Status of every delivered line.  The statuses are staged once; non-ok
+    lines go from there to the quarantine table, and the line counts per feed
+    and status (a handful of rows) are logged as the load report."""
+    work = fresh_work_dir(spark, "validate-landing")
+    staged = sinks.write_staged_table(validated_frame(T.landing_lines(spark, base_dir)), f"{work}/validated")
+    quarantine_lines(staged, quarantine_dir or f"{work}/quarantine")
+    for row in R.count_by_key(staged, ["feed", "status"], "n_lines").collect():
+        log.info("delivered lines: feed=%s status=%s n=%d", row["feed"], row["status"], row["n_lines"])
+    return staged.select("feed", "file_name", "line_no", "status")
 
 
 def landing_status_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@
   never on the hold-out (ids divisible by 10).  Names are lower-cased and
   trimmed first, so case and surrounding blanks never change a prediction.
 * ``daily_product_demand_forecast`` forecasts each product's daily units for
-  the month after the history: a weekday profile averaged over recent weeks,
-  scaled by the product's recent level.  All of it is DataFrame aggregation.
+  the month after the last complete day of history with an intermittent-demand
+  model (chance of a sale day x median sale-day units x weekday factor);
+  ``demand_forecast_backtest`` measures it on a held-out month.  All of it is
+  DataFrame aggregation.
 """
 
 from __future__ import annotations
@@ -92,41 +94,96 @@ def holdout_accuracy(spark: SparkSession, base_dir: str) -> float:
 
 
 def daily_demand_frame(order_details: DataFrame) -> DataFrame:
-    """Units per product and UTC day over current lines (returns subtract)."""
-    latest = latest_order_details_frame(order_details)
+    """Units sold per product and UTC day over current lines (returns and
+    zero-quantity lines are not demand)."""
+    latest = latest_order_details_frame(order_details).where(F.col("order_qty") > 0)
     return latest.groupBy("product_id", utc_date("modified_date").alias("day")) \
         .agg(F.sum("order_qty").cast("double").alias("units"))
 
 
-def forecast_frame(daily: DataFrame, horizon_days: int = 30, profile_weeks: int = 12,
-                   level_days: int = 28) -> DataFrame:
-    """Per product and future day: the product's mean units on that weekday over
-    the last ``profile_weeks`` weeks (days without sales count as zero), scaled
-    so the profile's weekly mean matches the mean of the last ``level_days``."""
-    cutoff = daily.agg(F.max("day")).first()[0]
+def last_complete_day(daily: DataFrame, min_share: float = 0.5):
+    """The last day whose total volume (units over all products) reaches
+    ``min_share`` of the median day's; a thin trailing edge of the history,
+    where lines are still arriving, is not treated as observed demand."""
+    per_day = daily.groupBy("day").agg(F.sum(F.abs("units")).alias("v"))
+    median = per_day.agg(F.percentile_approx("v", 0.5, 1000)).first()[0]
+    if median is None:
+        return None
+    return per_day.where(F.col("v") >= F.lit(float(median) * min_share)).agg(F.max("day")).first()[0]
+
+
+def forecast_frame(daily: DataFrame, horizon_days: int = 30, history_weeks: int = 12) -> DataFrame:
+    """Per product and future day, an intermittent-demand forecast from the
+    last ``history_weeks`` weeks of complete history:
+
+        units(day) = P(sale on a day) x median units on a sale day x weekday factor
+
+    The median keeps rare bulk orders from inflating the forecast; the weekday
+    factor is the product's share of sale days on that weekday, smoothed
+    towards uniform.  Products without a sale day in the window are not
+    forecast."""
+    cutoff = last_complete_day(daily)
     if cutoff is None:
         return daily.sparkSession.createDataFrame([], "product_id bigint, forecast_day date, forecast_units double")
-    window_days = profile_weeks * 7
-    recent = daily.where(F.col("day") > F.date_sub(F.lit(cutoff), window_days)) \
-        .withColumn("dow", F.dayofweek("day"))
-    profile = recent.groupBy("product_id", "dow").agg((F.sum("units") / profile_weeks).alias("dow_mean"))
-    level = recent.where(F.col("day") > F.date_sub(F.lit(cutoff), level_days)).groupBy("product_id") \
-        .agg((F.sum("units") / level_days).alias("level"))
-    weekly = recent.groupBy("product_id").agg((F.sum("units") / window_days).alias("base"))
-    scale = weekly.join(level, "product_id", "left").select(
-        "product_id", F.when(F.col("base") > 0, F.coalesce(F.col("level"), F.lit(0.0)) / F.col("base"))
-        .otherwise(F.lit(1.0)).alias("scale"))
-    # Every recently sold product gets every horizon day, generated per row
-    # (no join against a day table); weekdays without recent sales forecast 0.
+    window_days = history_weeks * 7
+    recent = daily.where((F.col("day") <= F.lit(cutoff)) & (F.col("day") > F.date_sub(F.lit(cutoff), window_days))
+                         & (F.col("units") > 0)).withColumn("dow", F.dayofweek("day"))
+    per_product = recent.groupBy("product_id").agg(
+        (F.count(F.lit(1)) / F.lit(float(window_days))).alias("p_sale"),
+        F.percentile_approx("units", 0.5, 1000).alias("size"),
+        F.count(F.lit(1)).alias("sale_days"))
+    per_dow = recent.groupBy("product_id", "dow").agg(F.count(F.lit(1)).alias("dow_days"))
+    # Every product gets every horizon day, generated per row (no join
+    # against a day table); weekdays without recent sales keep the smoothing.
     first, last = F.date_add(F.lit(cutoff), 1), F.date_add(F.lit(cutoff), horizon_days)
-    grid = scale.select("product_id", "scale", F.explode(F.sequence(first, last)).alias("forecast_day")) \
+    grid = per_product.select("*", F.explode(F.sequence(first, last)).alias("forecast_day")) \
         .withColumn("dow", F.dayofweek("forecast_day"))
-    joined = grid.join(profile, ["product_id", "dow"], "left")
-    units = F.coalesce(F.col("dow_mean"), F.lit(0.0)) * F.col("scale")
-    return joined.select("product_id", "forecast_day",
-                         F.when(units > 0, units).otherwise(F.lit(0.0)).alias("forecast_units"))
+    joined = grid.join(per_dow, ["product_id", "dow"], "left")
+    factor = (F.coalesce(F.col("dow_days"), F.lit(0)) + F.lit(1.0)) / (F.col("sale_days") / F.lit(7.0) + F.lit(1.0))
+    units = F.col("p_sale") * F.col("size") * factor
+    return joined.select("product_id", "forecast_day", units.alias("forecast_units"))
 
 
 def daily_product_demand_forecast(spark: SparkSession, base_dir: str, horizon_days: int = 30) -> DataFrame:
     """Next month's daily units per product recently sold."""
     return forecast_frame(daily_demand_frame(T.order_details(spark, base_dir)), horizon_days)
+
+
+def forecast_backtest(daily: DataFrame, horizon_days: int = 30) -> DataFrame:
+    """Held-out check of the forecast: fit on all days but the last
+    ``horizon_days``, forecast those days and compare with the actual units.
+    Reports the root mean squared error per product-day and the mean absolute
+    error of each product's month total, for the forecast and for two
+    references: zero, and the flat average of the last 28 days."""
+    last = last_complete_day(daily)
+    schema = "rmse double, rmse_zero double, rmse_flat double, month_mae double, month_mae_zero double, " \
+             "month_mae_flat double"
+    if last is None:
+        return daily.sparkSession.createDataFrame([], schema)
+    cutoff = F.date_sub(F.lit(last), horizon_days)
+    history = daily.where(F.col("day") <= cutoff)
+    actual = daily.where(F.col("day") > cutoff).select("product_id", F.col("day").alias("forecast_day"), "units")
+    forecast = forecast_frame(history, horizon_days)
+    flat = history.where(F.col("day") > F.date_sub(cutoff, 28)).groupBy("product_id") \
+        .agg((F.sum("units") / 28).alias("flat"))
+    both = forecast.join(actual, ["product_id", "forecast_day"], "full").join(flat, "product_id", "left") \
+        .select("product_id", F.coalesce("units", F.lit(0.0)).alias("a"),
+                F.coalesce("forecast_units", F.lit(0.0)).alias("f"), F.coalesce("flat", F.lit(0.0)).alias("z"))
+    days = F.lit(float(horizon_days))
+    per_product = both.groupBy("product_id").agg(
+        F.sum("a").alias("a"), F.sum("f").alias("f"), F.max("z").alias("z"),
+        F.sum((F.col("f") - F.col("a")) ** 2).alias("se"), F.sum(F.col("a") ** 2).alias("se_zero"),
+        F.sum((F.col("z") - F.col("a")) ** 2).alias("se_flat_seen"), F.count(F.lit(1)).alias("n_seen"))
+    # Days with neither a forecast nor a sale still carry the flat forecast.
+    se_flat = F.col("se_flat_seen") + (days - F.col("n_seen")) * F.col("z") ** 2
+    n = F.sum(days)
+    return per_product.agg(
+        F.sqrt(F.sum("se") / n).alias("rmse"), F.sqrt(F.sum("se_zero") / n).alias("rmse_zero"),
+        F.sqrt(F.sum(se_flat) / n).alias("rmse_flat"),
+        F.avg(F.abs(F.col("f") - F.col("a"))).alias("month_mae"), F.avg(F.abs(F.col("a"))).alias("month_mae_zero"),
+        F.avg(F.abs(F.col("z") * days - F.col("a"))).alias("month_mae_flat"))
+
+
+def demand_forecast_backtest(spark: SparkSession, base_dir: str, horizon_days: int = 30) -> DataFrame:
+    """Errors of the demand forecast on the last complete month, held out."""
+    return forecast_backtest(daily_demand_frame(T.order_details(spark, base_dir)), horizon_days)

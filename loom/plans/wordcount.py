@@ -10,6 +10,7 @@ partial counts on the map side and frequent words never pile up in one task.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -26,6 +27,8 @@ from loom.session import checkpoint_root, fresh_work_dir
 # than inlined into the plan.
 MAX_SKIP_PATTERNS = 10_000
 
+log = logging.getLogger(__name__)
+
 
 class SkipListError(ValueError):
     """A skip-pattern list that is empty or holds an invalid regular expression."""
@@ -133,6 +136,7 @@ def _word_count_query(spark: SparkSession, base_dir: str, case_sensitive: bool,
     lines = T.corpus_lines(spark, base_dir).select("line")
     work = fresh_work_dir(spark, purpose)
     run = run_word_count(lines, f"{work}/text", case_sensitive, patterns, f"{work}/counts")
+    log.info("word count %s: input_words=%d, output=%s", purpose, run.input_words, run.output_dir)
     return run.counts
 
 
@@ -246,15 +250,21 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, lg_k: int = 14) ->
     return per_doc.unionByName(total)
 
 
-def approx_top_words(spark: SparkSession, base_dir: str, k: int = 50) -> DataFrame:
-    """The most frequent case-insensitive tokens.  Counting is a combining
-    aggregation (memory per task is bounded and spills); only words holding at
-    least a thousandth of all tokens are eligible, and at most ``k`` are kept."""
-    counts = count_words_frame(T.corpus_lines(spark, base_dir).select("line"), case_sensitive=False)
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    eligible = counts.where(F.col("n") * 1000 >= F.lit(total))
-    return eligible.orderBy(F.col("n").desc(), F.col("word")).limit(k) \
-        .select("word", F.col("n").cast("bigint").alias("approx_n"))
+def approx_top_words(spark: SparkSession, base_dir: str, k: int = 50, max_items_tracked: int = 100_000) -> DataFrame:
+    """The most frequent case-insensitive tokens from a frequent-items sketch
+    (bounded memory per task, merged across tasks) in one pass that also counts
+    all tokens N.  A sketch estimate never undercounts and overcounts by at most
+    3.5 N / ``max_items_tracked``; only words whose estimate exceeds N/1000 by
+    more than that bound are returned, so each returned word truly holds at
+    least a thousandth of the tokens."""
+    tokens = tokens_frame(T.corpus_lines(spark, base_dir).select("line"), case_sensitive=False)
+    summary = tokens.agg(
+        F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(max_items_tracked)).alias("top"),
+        F.count(F.lit(1)).alias("n_tokens"))
+    slack = 3.5 / max_items_tracked
+    items = summary.select(F.explode("top").alias("t"), "n_tokens")
+    return items.where(F.col("t.count") >= F.col("n_tokens") * F.lit(0.001 + slack)) \
+        .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("approx_n"))
 
 
 # DuckDB statements computing the same results (see tests).  DuckDB's lower()

@@ -113,3 +113,14 @@ def test_forecast_covers_horizon(spark, sf001):
     assert all(r.forecast_units >= 0 for r in rows)
     days = sorted({r.forecast_day for r in rows})
     assert len(days) == 30
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_forecast_beats_zero_and_flat_on_held_out_month(spark, scale):
+    from oracle import scale_dir
+    from loom.sources import tables as T
+    daily = LL.daily_demand_frame(T.order_details(spark, scale_dir(scale)))
+    r = LL.forecast_backtest(daily, 30).first()
+    print(scale, r)
+    assert r.rmse < r.rmse_zero and r.month_mae < r.month_mae_zero
+    assert r.rmse <= r.rmse_flat * 1.1 and r.month_mae <= r.month_mae_flat * 1.1
