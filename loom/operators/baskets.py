@@ -52,26 +52,47 @@ def frequent_itemsets(items: DataFrame, basket: str, item: str, min_support: flo
                        (F.col("freq") / F.lit(float(n_baskets))).alias("support"))
 
 
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every neighbour larger than a node to the least id of the node's
+    closed neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    return both.join(least, "u").where(F.col("v") > F.col("u")) \
+        .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Orient each edge from the larger to the smaller id and link a node and
+    its smaller neighbours to the least of them."""
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    least = down.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    linked = down.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
+        .unionByName(least.select("u", F.col("m").alias("v")))
+    return linked.where(F.col("u") != F.col("v")).distinct()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+                         max_rounds: int = 200) -> DataFrame:
     """``(vertex, component)`` where ``component`` is the least vertex id of the
-    vertex's connected component, by iterated min-label propagation.  Each
-    round's labels are checkpointed to the shared checkpoint folder, so the
-    lineage stays one round deep and lost executors recompute one round."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select(F.col(src).alias("v"), F.col(dst).alias("u")) \
-        .unionByName(edges.select(F.col(dst).alias("v"), F.col(src).alias("u"))).distinct()
-    both = both.checkpoint()
-    labels = both.groupBy("v").agg(F.least(F.min("u"), F.first("v")).alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        proposed = both.join(labels.withColumnRenamed("v", "u"), "u") \
-            .groupBy("v").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "v", "left") \
-            .select("v", F.least("label", F.coalesce("proposed", "label")).alias("label")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "v") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
+    vertex's connected component.
+
+    Alternates the large-star and small-star steps (Kiveris et al., 2014) until
+    the edge set stops changing; it then links every vertex directly to its
+    component's least id.  Rounds grow with the logarithm of the component
+    size, not with its diameter.  Each round's edges are checkpointed to the
+    shared checkpoint folder, so the lineage stays one round deep and lost
+    executors recompute at most one round."""
+    checkpoint_root(edges.sparkSession)
+    current = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
+    vertices = current.select(F.col("u").alias("vertex")).unionByName(current.select(F.col("v").alias("vertex")))
+    current = current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
+    for _ in range(max_rounds):
+        nxt = _small_star(_large_star(current)).checkpoint()
+        changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count() + \
+            current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        current = nxt
         if changed == 0:
-            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+            labels = current.groupBy("u").agg(F.min("v").alias("component"))
+            return vertices.distinct().join(labels, F.col("vertex") == F.col("u"), "left") \
+                .select("vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component"))
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

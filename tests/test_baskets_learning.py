@@ -124,3 +124,13 @@ def test_forecast_beats_zero_and_flat_on_held_out_month(spark, scale):
     print(scale, r)
     assert r.rmse < r.rmse_zero and r.month_mae < r.month_mae_zero
     assert r.rmse <= r.rmse_flat * 1.1 and r.month_mae <= r.month_mae_flat * 1.1
+
+
+def test_connected_components_on_a_long_path(spark):
+    from loom.operators.baskets import connected_components
+    # A 200-vertex path in scrambled id order plus a separate triangle.
+    ids = [(i * 37) % 211 + 1000 for i in range(200)]
+    edges = [(a, b) for a, b in zip(ids, ids[1:])] + [(5, 6), (6, 7), (7, 5)]
+    got = {r.vertex: r.component for r in
+           connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    assert got == {**{v: min(ids) for v in ids}, 5: 5, 6: 5, 7: 5}
