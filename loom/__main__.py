@@ -13,7 +13,8 @@ import importlib
 from loom.session import build_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, spark=None) -> None:
+    """Run one job; a session passed in is used and left running."""
     parser = argparse.ArgumentParser(prog="loom")
     parser.add_argument("--master", default="local[*]")
     sub = parser.add_subparsers(dest="job", required=True)
@@ -36,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     q.add_argument("--rows", type=int, default=20)
 
     args = parser.parse_args(argv)
-    spark = build_session(args.master)
+    own_session = spark is None
+    spark = spark or build_session(args.master)
     if args.job == "word-count":
         from loom.plans import wordcount
         from loom.sources import tables
@@ -55,7 +57,8 @@ def main(argv: list[str] | None = None) -> None:
     else:
         module, func = args.target.split(":")
         getattr(importlib.import_module(module), func)(spark, args.base_dir).show(args.rows, truncate=False)
-    spark.stop()
+    if own_session:
+        spark.stop()
 
 
 if __name__ == "__main__":

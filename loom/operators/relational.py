@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup that is shipped whole to every task.  A lookup above this
-# bound is joined with a shuffle instead.
+# Largest lookup that is shipped whole to every task, in rows and in estimated
+# bytes.  A lookup above either bound is joined with a shuffle instead.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 class MissingLookupKeyError(ValueError):
@@ -105,12 +106,27 @@ def join_fact_dimension(totals: DataFrame, matches: DataFrame, key: str = "produ
     return joined.withColumn(count_name, F.coalesce(F.col(count_name), F.lit(0)).cast("bigint"))
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``
-    unchanged (Spark then plans a shuffle join).  The count is one cheap job
-    over the small side."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_size(df: DataFrame) -> tuple[int, int]:
+    """``(rows, bytes)`` of ``df``: one distributed aggregation; bytes count the
+    UTF-8 length of string columns plus 8 bytes per other column and 16 per row."""
+    from pyspark.sql.types import BinaryType, StringType
+    var = [F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) for f in df.schema.fields
+           if isinstance(f.dataType, (StringType, BinaryType))]
+    fixed = 16 + 8 * (len(df.columns) - len(var))
+    per_row = F.lit(fixed)
+    for v in var:
+        per_row = per_row + v
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(per_row.cast("bigint")).alias("b")).first()
+    return int(row["n"]), int(row["b"] or 0)
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                      max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when ``df`` is proven small (at most ``max_rows`` rows
+    and ``max_bytes`` estimated bytes), else ``df`` unchanged, and Spark plans a
+    shuffle join.  The check is one aggregation over the small side."""
+    rows, size = estimated_size(df)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def join_broadcast_lookup(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str,
@@ -122,7 +138,7 @@ def join_broadcast_lookup(df: DataFrame, lookup: DataFrame, key: str, lookup_key
     positive key the lookup lacks either fails the job (``on_missing="error"``,
     checked over every row of ``df`` before any result is produced) or yields
     null (``on_missing="null"``).  The lookup is shipped whole to every task
-    when its row count is within ``max_rows``.
+    when it is proven small (see ``checked_broadcast``).
     """
     if on_missing not in ("error", "null"):
         raise ValueError("on_missing must be 'error' or 'null'")

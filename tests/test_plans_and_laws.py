@@ -84,3 +84,20 @@ def test_input_words_equals_sum_of_counts(spark, sf001, scratch):
     run = wordcount.run_word_count(lines, f"{scratch}/wc", case_sensitive=False)
     assert run.input_words == run.counts.agg(F.sum("n")).first()[0]
     assert run.input_words == wordcount.input_words_frame(lines, True).first()[0]
+
+
+def test_broadcast_only_within_bounds(spark):
+    from loom.operators.relational import checked_broadcast, estimated_size
+    df = spark.createDataFrame([(1, "abc"), (2, None)], "k long, v string")
+    assert estimated_size(df) == (2, 2 * (16 + 8) + 3)
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = fact.join(checked_broadcast(df), "k")
+        assert "BroadcastHashJoin" in plan_text(small)
+        big = fact.join(checked_broadcast(df, max_rows=1), "k")
+        assert "BroadcastHashJoin" not in plan_text(big)
+        big = fact.join(checked_broadcast(df, max_bytes=10), "k")
+        assert "BroadcastHashJoin" not in plan_text(big)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
