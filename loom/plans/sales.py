@@ -219,6 +219,31 @@ def secondary_sort(spark: SparkSession, base_dir: str) -> DataFrame:
         .sortWithinPartitions("product_id", "record_type")
 
 
+def redefined_subcategories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lookup ids defined on more than one line of the subcategory file: the
+    name the map-side join uses (the last line) next to the earlier names it
+    overrides, so a renamed subcategory is visible before reports change."""
+    sub = T.product_subcategories(spark, base_dir)
+    per_id = sub.groupBy("product_subcategory_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max_by("subcategory_name", "line_no").alias("current_name"),
+        F.sort_array(F.collect_list(F.struct("line_no", "subcategory_name"))).alias("_all"))
+    return per_id.where(F.col("n_lines") > 1).select(
+        "product_subcategory_id", "n_lines", "current_name",
+        F.transform(F.slice("_all", 1, F.col("n_lines") - 1), lambda e: e["subcategory_name"])
+        .alias("earlier_names"))
+
+
+def unknown_subcategory_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product rows whose positive subcategory id the lookup lacks: the rows
+    that make the map-side join fail, listed before it runs."""
+    lookup = subcategory_lookup_frame(T.product_subcategories(spark, base_dir))
+    known = R.checked_broadcast(lookup.select("product_subcategory_id"))
+    return T.products(spark, base_dir).where(F.col("product_subcategory_id") > 0) \
+        .join(known, "product_subcategory_id", "left_anti") \
+        .select("product_id", "product_name", "product_subcategory_id", "rowguid")
+
+
 # ------------------------------------------------------------------ file jobs
 
 
@@ -319,3 +344,15 @@ SELECT product_id, count(*) AS n_matches,
                   ORDER BY product_name, product_number) AS prefix
 FROM products GROUP BY product_id
 """
+
+REDEFINED_SUBCATEGORIES_SQL = """
+SELECT product_subcategory_id, count(*) AS n_lines, arg_max(subcategory_name, line_no) AS current_name,
+       list(subcategory_name ORDER BY line_no)[1:-2] AS earlier_names
+FROM product_subcategories GROUP BY 1 HAVING count(*) > 1
+"""
+
+UNKNOWN_SUBCATEGORY_PRODUCTS_SQL = """
+SELECT product_id, product_name, product_subcategory_id, rowguid FROM products
+WHERE product_subcategory_id > 0
+  AND product_subcategory_id NOT IN (SELECT product_subcategory_id FROM product_subcategories)
+"""

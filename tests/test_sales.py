@@ -16,6 +16,8 @@ CASES = [
     (sales.product_sales_subcategory_documented, sales.PRODUCT_SALES_SUBCATEGORY_DOCUMENTED_SQL),
     (sales.union_tagged, sales.UNION_TAGGED_SQL),
     (sales.secondary_sort, sales.SECONDARY_SORT_SQL),
+    (sales.redefined_subcategories, sales.REDEFINED_SUBCATEGORIES_SQL),
+    (sales.unknown_subcategory_products, sales.UNKNOWN_SUBCATEGORY_PRODUCTS_SQL),
 ]
 
 
