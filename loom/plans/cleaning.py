@@ -43,15 +43,18 @@ def current_products_frame(products: DataFrame, columns: list[str] | None = None
 
 def assign_subcategory(per_product: DataFrame, current: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``subcategory_id`` (the product's current id when the lookup knows
-    it, else 0) and ``subcategory_name`` (null for 0) to per-product rows."""
+    it, else 0), ``subcategory_name`` (null for 0) and ``category_id`` (0 for
+    0) to per-product rows."""
     prod = current.select("product_id", F.col("product_subcategory_id").alias("_sid"))
     small = R.checked_broadcast(lookup.select(F.col("product_subcategory_id").alias("_sid"),
                                               F.col("subcategory_name").alias("_sname"),
+                                              F.col("product_category_id").alias("category_id"),
                                               F.lit(True).alias("_known")))
     joined = per_product.join(prod, "product_id", "left").join(small, "_sid", "left")
     known = F.coalesce(F.col("_known"), F.lit(False))
     return joined.withColumn("subcategory_id", F.when(known, F.col("_sid")).otherwise(F.lit(0)).cast("bigint")) \
         .withColumn("subcategory_name", F.when(known, F.col("_sname"))) \
+        .withColumn("category_id", F.when(known, F.col("category_id")).otherwise(F.lit(0)).cast("bigint")) \
         .drop("_sid", "_sname", "_known")
 
 

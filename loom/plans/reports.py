@@ -72,18 +72,15 @@ def product_running_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_by_subcategory_frame(order_details: DataFrame, current: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Numeric sums per subcategory id (a hash aggregate), named afterwards
-    from the small lookup."""
+    """Sums per subcategory.  The name travels as a grouping key (it is a
+    function of the id), so the aggregate stays a hash aggregate and the
+    lookup is joined only once."""
     per_product = _line_sums(order_details, "product_id")
     assigned = assign_subcategory(per_product, current, lookup)
-    sums = assigned.groupBy("subcategory_id").agg(
+    return assigned.groupBy("subcategory_id", "subcategory_name").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"),
         F.sum("total_qty").cast("bigint").alias("total_qty"),
         F.sum("total_amount").cast("double").alias("total_amount"))
-    names = R.checked_broadcast(lookup.select(F.col("product_subcategory_id").alias("subcategory_id"),
-                                              "subcategory_name"))
-    return sums.join(names, "subcategory_id", "left").select(
-        "subcategory_id", "subcategory_name", "n_lines", "total_qty", "total_amount")
 
 
 def sales_by_subcategory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,14 +94,10 @@ def sales_by_subcategory(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """``sales_by_subcategory`` rolled up to product categories (0 = unassigned)."""
-    lookup = _lookup(spark, base_dir)
-    by_sub = sales_by_subcategory_frame(T.order_details(spark, base_dir),
-                                        _current(spark, base_dir, "product_subcategory_id"), lookup)
-    cats = R.checked_broadcast(lookup.select(F.col("product_subcategory_id").alias("subcategory_id"),
-                                             "product_category_id"))
-    joined = by_sub.join(cats, "subcategory_id", "left")
-    category = F.when(F.col("subcategory_id") == 0, F.lit(0)).otherwise(F.col("product_category_id"))
-    return joined.groupBy(category.cast("bigint").alias("category_id")).agg(
+    per_product = _line_sums(T.order_details(spark, base_dir), "product_id")
+    assigned = assign_subcategory(per_product, _current(spark, base_dir, "product_subcategory_id"),
+                                  _lookup(spark, base_dir))
+    return assigned.groupBy("category_id").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"), F.sum("total_qty").cast("bigint").alias("total_qty"),
         F.sum("total_amount").cast("double").alias("total_amount"))
 
