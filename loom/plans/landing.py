@@ -81,11 +81,15 @@ def quarantine_lines(validated: DataFrame, target: str) -> int:
 
 
 def validate_landing_lines(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Status of every delivered line.  The statuses are staged once; non-ok
-    lines go from there to the quarantine table, and the line counts per feed
-    and status (a handful of rows) are logged as the load report."""
+    """Status of every delivered line, in one pass over the delivered text.
+    Statuses are staged together with the text of the non-ok lines only (good
+    lines are not copied); the quarantine table and the load report (line
+    counts per feed and status, a handful of rows, logged) come from there."""
     work = fresh_work_dir(spark, "validate-landing")
-    staged = sinks.write_staged_table(validated_frame(T.landing_lines(spark, base_dir)), f"{work}/validated")
+    validated = validated_frame(T.landing_lines(spark, base_dir))
+    slim = validated.select("feed", "file_name", "line_no", "status",
+                            F.when(F.col("status") != D.STATUS_OK, F.col("line")).alias("line"))
+    staged = sinks.write_staged_table(slim, f"{work}/validated")
     quarantine_lines(staged, quarantine_dir or f"{work}/quarantine")
     for row in R.count_by_key(staged, ["feed", "status"], "n_lines").collect():
         log.info("delivered lines: feed=%s status=%s n=%d", row["feed"], row["status"], row["n_lines"])
