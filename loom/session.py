@@ -10,12 +10,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit every job of this library.  Adaptive execution coalesces
-# small shuffle partitions, splits skewed join partitions and turns a shuffle
-# join into a broadcast join once the runtime size of a side is known.
+# small shuffle partitions towards the advisory size, splits skewed join
+# partitions and turns a shuffle join into a broadcast join once the runtime
+# size of a side is known.  Streaming state lives in RocksDB on local disk
+# (checkpointed to the shared folder), so large key spaces do not need heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
