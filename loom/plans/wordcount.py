@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loom.functions.text import (effective_patterns, fold_case, java_regex_is_valid,
+from loom.functions.text import (fold_case, java_regex_is_valid,
                                  strip_patterns, token_array)
 from loom.operators import relational as R
 from loom.sources import sinks

@@ -29,3 +29,22 @@ def test_matches_sql_sf001(spark, sf001, duck_sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_odd(spark, odd, duck_odd, query, sql):
     assert_matches_sql(query(spark, odd), duck_odd, sql)
+
+
+def test_unknown_positive_subcategory_fails_the_map_side_join(spark):
+    # Made-up products: id 3 names subcategory 99, which the lookup lacks.
+    products = spark.createDataFrame(
+        [(1, "A", "A-1", 1), (2, "B", "B-2", None), (3, "C", "C-3", 99), (4, "D", "D-4", -1)],
+        "product_id long, product_name string, product_number string, product_subcategory_id long")
+    lookup = spark.createDataFrame([(1, 1, "Road")], "product_subcategory_id long, product_category_id long, "
+                                                     "subcategory_name string")
+    with pytest.raises(MissingLookupKeyError):
+        sales.enrich_products_frame(products, lookup, "error").collect()
+    lenient = {r.product_id: r.subcategory_name for r in sales.enrich_products_frame(products, lookup, "null").collect()}
+    assert lenient == {1: "Road", 2: "", 3: None, 4: ""}
+    # A product without sales still fails the job.
+    order_details = spark.createDataFrame([(1, 2, 5.0)], "product_id long, order_qty int, line_total double")
+    with pytest.raises(MissingLookupKeyError):
+        sales.product_sales_subcategory_frame(order_details, products, lookup, "error").collect()
+    got = sales.product_sales_subcategory_frame(order_details, products, lookup, "null").collect()
+    assert [(r.product_id, r.subcategory_name, r.total_qty) for r in got] == [(1, "Road", 2)]
