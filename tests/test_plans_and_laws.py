@@ -101,3 +101,15 @@ def test_broadcast_only_within_bounds(spark):
         assert "BroadcastHashJoin" not in plan_text(big)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_calendar_results_do_not_depend_on_session_time_zone(spark, sf001):
+    base = spark_rows(reports.daily_sales(spark, sf001))
+    late = spark_rows(cleaning.late_order_details(spark, sf001))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert_same_rows(spark_rows(reports.daily_sales(spark, sf001)), base)
+        assert_same_rows(spark_rows(cleaning.late_order_details(spark, sf001)), late)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
