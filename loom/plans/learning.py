@@ -30,9 +30,12 @@ def normalized_name(col: str = "product_name"):
     return F.lower(F.trim(F.col(col)))
 
 
-def name_classifier(num_features: int = 1 << 18, smoothing: float = 0.5):
+def name_classifier(num_features: int = 1 << 14, smoothing: float = 0.5):
     """Unfitted pipeline: class id -> label index; normalized name -> words and
-    word pairs -> hashed counts -> multinomial naive Bayes."""
+    word pairs -> hashed counts -> multinomial naive Bayes.  The model is a
+    dense classes x ``num_features`` matrix shipped to every scoring task, so
+    the hashed space is kept small (2^14 buckets, far above a product-name
+    vocabulary)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StringIndexer
