@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loom.functions.text import (fold_case, java_regex_is_valid,
@@ -113,19 +113,16 @@ def run_word_count(lines: DataFrame, output_dir: str, case_sensitive: bool = Tru
     """The word-count job: refuse an existing output folder, count tokens,
     write ``word<TAB>n`` lines in byte order and report ``input_words``.
 
-    The counts are staged as Parquet first; the ordered text is written from
-    the staged table, so the counting stage runs exactly once and the counter,
-    observed on the tokens before the aggregation, is not doubled by the
-    sampling pass of the global sort."""
+    The counts are staged as Parquet first, so the counting stage runs once and
+    the ordered text is written from the staged table.  ``input_words`` is the
+    sum of the staged counts: a metric observed on the map side could count a
+    re-run stage twice after an executor is lost, the committed table cannot."""
     if sinks._path_exists(lines, output_dir):
         raise sinks.OutputExistsError(f"output folder already exists: {output_dir}")
-    observed = Observation("word_count")
-    tokens = tokens_frame(lines, case_sensitive, patterns).observe(
-        observed, F.count(F.lit(1)).alias("input_words"))
-    counts = R.count_by_key(tokens, "word", "n")
+    counts = count_words_frame(lines, case_sensitive, patterns)
     staging = staging_dir or f"{output_dir.rstrip('/')}-counts"
     staged = sinks.write_staged_table(counts, staging)
-    input_words = int(observed.get.get("input_words", 0))
+    input_words = int(staged.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     sinks.sink_key_value_text(staged, output_dir, "word", "n")
     return WordCountRun(staged, input_words, output_dir)
 
