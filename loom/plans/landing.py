@@ -116,12 +116,32 @@ def landing_file_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def duplicate_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered files that repeat an earlier-named file's content."""
+    return duplicate_files_frame(T.landing_lines(spark, base_dir))
+
+
+def duplicate_files_frame(landing: DataFrame) -> DataFrame:
     """Files whose ok lines equal, as a multiset, those of an earlier-named file
-    of the same feed; ``original`` is the least name among the copies."""
-    fp = file_fingerprints(T.landing_lines(spark, base_dir))
+    of the same feed; ``original`` is the least name among the copies.
+
+    Files are grouped by a fingerprint (line count and two hash sums), then
+    each candidate pair is verified exactly by comparing its per-line counts,
+    so a hash collision can never report a false copy.  Only lines of
+    candidate files take part in the exact comparison."""
+    fp = file_fingerprints(landing)
     groups = fp.groupBy("feed", "n", "h1", "h2").agg(F.min("file_name").alias("original"))
-    return fp.join(groups, ["feed", "n", "h1", "h2"]).where(F.col("file_name") != F.col("original")) \
+    pairs = fp.join(groups, ["feed", "n", "h1", "h2"]).where(F.col("file_name") != F.col("original")) \
         .select("file_name", "original")
+    involved = pairs.select("file_name").unionByName(pairs.select(F.col("original").alias("file_name"))).distinct()
+    ok = validated_frame(landing.join(involved, "file_name", "left_semi")).where(F.col("status") == D.STATUS_OK)
+    per_line = ok.groupBy("file_name", D.without_trailing_cr("line").alias("text")).agg(F.count(F.lit(1)).alias("c"))
+    mine = pairs.join(per_line, "file_name")
+    theirs = pairs.join(per_line.withColumnRenamed("file_name", "original").withColumnRenamed("c", "c_orig"),
+                        "original")
+    differ = mine.join(theirs, ["file_name", "original", "text"], "full") \
+        .where(F.coalesce(F.col("c"), F.lit(0)) != F.coalesce(F.col("c_orig"), F.lit(0))) \
+        .select("file_name", "original").distinct()
+    return pairs.join(differ, ["file_name", "original"], "left_anti")
 
 
 def scan_sales_tsv(spark: SparkSession, base_dir: str) -> DataFrame:

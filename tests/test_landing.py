@@ -143,3 +143,16 @@ def test_upsert_merge_rules_and_idempotence(spark):
     assert got == {10: 2, 11: 1, 12: 1, 13: 6}
     again = L.merge_latest(merged, source)
     assert_same_rows(spark_rows(again), spark_rows(merged))
+
+
+def test_duplicate_files_are_compared_as_line_multisets(spark):
+    sale = lambda qty: "\t".join(["1", "2", "", str(qty), "4", "1", "9.5", "0.0", "28.5", "g", "d"])
+    rows = []
+    for name, qtys in [("b.tsv", [1, 2, 2]), ("a.tsv", [2, 1, 2]), ("c.tsv", [2, 1, 1]), ("d.tsv", [2, 2, 1])]:
+        rows += [("sales_order_detail", name, i + 1, sale(q)) for i, q in enumerate(qtys)]
+    # A resend with CR line ends and a header line is still a copy; header-only files never are.
+    rows += [("sales_order_detail", "e.tsv", 1, "SalesOrderID\tx")]
+    rows += [("sales_order_detail", "f.tsv", i + 2, sale(q) + "\r") for i, q in enumerate([2, 2, 1])]
+    rows += [("sales_order_detail", "f.tsv", 1, "SalesOrderID\tx"), ("sales_order_detail", "g.tsv", 1, "SalesOrderID\tx")]
+    got = sorted(map(tuple, L.duplicate_files_frame(_landing(spark, rows)).collect()))
+    assert got == [("b.tsv", "a.tsv"), ("d.tsv", "a.tsv"), ("f.tsv", "a.tsv")]
