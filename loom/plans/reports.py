@@ -201,12 +201,23 @@ def approx_orders_per_product(spark: SparkSession, base_dir: str, lg_k: int = 14
         F.hll_sketch_estimate(F.hll_sketch_agg("sales_order_id", lg_k)).cast("bigint").alias("approx_orders"))
 
 
+def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """Keep each physical row of a Parquet-backed ``df`` independently with
+    probability ``fraction``.  The decision is a hash of the seed, the source
+    file and the row's index in that file, so repeated rows are decided
+    separately and the same seed picks the same rows however the input is
+    split into tasks (unlike a per-partition random generator)."""
+    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
+    return df.where(u < F.lit(fraction))
+
+
 def sample_order_details(spark: SparkSession, base_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample: each line kept independently with ``fraction``."""
-    od = T.order_details(spark, base_dir).select(
+    """A Bernoulli sample of sales lines: each line kept independently with ``fraction``."""
+    od = T.order_details(spark, base_dir)
+    return bernoulli_sample(od, fraction, seed).select(
         "sales_order_id", "sales_order_detail_id", "order_qty", "product_id", "line_total", "rowguid",
         "modified_date")
-    return od.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
 # DuckDB statements computing the same results over the tables.

@@ -80,6 +80,17 @@ def test_sample_is_bernoulli_and_repeatable(spark, sf001):
     picked = a.groupBy(*cols).count().collect()
     for r in picked:
         assert r["count"] <= counts[tuple(r[c] for c in cols)]
+    # The same rows come back when the input is read in many small splits.
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        again = P.sample_order_details(spark, sf001, 0.1, seed=7)
+        assert again.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, again.collect()), key=repr) == rows_a
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    other = P.sample_order_details(spark, sf001, 0.1, seed=8)
+    assert sorted(map(tuple, other.collect()), key=repr) != rows_a
 
 
 def test_latest_table_is_written_once_per_id(spark, sf001, scratch):
