@@ -36,10 +36,6 @@ def validated_frame(landing: DataFrame) -> DataFrame:
     return landing.select("feed", "file_name", "line_no", "line", D.line_status("feed", "line").alias("status"))
 
 
-def ok_lines(landing: DataFrame, feed: str) -> DataFrame:
-    return validated_frame(landing.where(F.col("feed") == feed)).where(F.col("status") == D.STATUS_OK)
-
-
 def file_fingerprints(landing: DataFrame) -> DataFrame:
     """Per file: an order-independent fingerprint of its ``ok`` lines (trailing
     CR dropped), made of the line count and two independent 64-bit hash sums.
@@ -218,23 +214,24 @@ def upsert_order_details(spark: SparkSession, base_dir: str, output_dir: str | N
 # ---------------------------------------------------- join jobs from files
 
 
-def _file_inputs(landing: DataFrame, with_lookup: bool):
-    sales = D.parse_sales_lines(ok_lines(landing, D.SALES_FEED)).select("product_id", "order_qty", "line_total")
-    prods = D.parse_product_lines(ok_lines(landing, D.PRODUCT_FEED)).select(
-        "product_id", "product_name", "product_number", "product_subcategory_id")
-    if not with_lookup:
-        return sales, prods, None
-    sub = D.parse_subcategory_lines(ok_lines(landing, D.SUBCATEGORY_FEED))
-    lookup = R.lookup_last_wins(sub.withColumn("_pos", F.struct("pos", "file_name")), "subcategory_id",
-                                ["subcategory_name"], "_pos")
-    return sales, prods, lookup
+def _ok(validated: DataFrame, feed: str) -> DataFrame:
+    return validated.where((F.col("feed") == feed) & (F.col("status") == D.STATUS_OK))
 
 
-def product_sales_report_lines(landing: DataFrame, with_lookup: bool = False) -> DataFrame:
-    """``(product_id, line)`` of either join job computed from delivered lines.
-    With the lookup, product lines naming an unknown positive subcategory id
-    are treated as absent (they belong in the quarantine)."""
-    sales, prods, lookup = _file_inputs(landing, with_lookup)
+def delivered_lookup(validated: DataFrame) -> DataFrame:
+    """The delivered subcategory lookup: ok lines, the later line winning."""
+    sub = D.parse_subcategory_lines(_ok(validated, D.SUBCATEGORY_FEED))
+    return R.lookup_last_wins(sub.withColumn("_pos", F.struct("pos", "file_name")), "subcategory_id",
+                              ["subcategory_name"], "_pos")
+
+
+def report_lines_from_validated(validated: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+    """``(product_id, line)`` of either join job from validated delivered
+    lines.  With a lookup, product lines naming an unknown positive
+    subcategory id are treated as absent (they belong in the quarantine)."""
+    sales = D.parse_sales_lines(_ok(validated, D.SALES_FEED)).select("product_id", "order_qty", "line_total")
+    prods = D.parse_product_lines(_ok(validated, D.PRODUCT_FEED)).select(
+        "product_id", "product_name", "product_number", "product_subcategory_id")
     if lookup is None:
         dim, fields = prods.select("product_id", *PRODUCT_ATTRS), PRODUCT_ATTRS
     else:
@@ -250,25 +247,45 @@ def product_sales_report_lines(landing: DataFrame, with_lookup: bool = False) ->
         "product_id", render_report_line(prefix, "total_qty", "total_amount").alias("line"))
 
 
-def unknown_subcategory_lines(landing: DataFrame) -> DataFrame:
-    """Ok product lines whose positive subcategory id the delivered lookup lacks."""
-    _, _, lookup = _file_inputs(landing, True)
-    prods = ok_lines(landing, D.PRODUCT_FEED)
+def product_sales_report_lines(landing: DataFrame, with_lookup: bool = False) -> DataFrame:
+    """``(product_id, line)`` of either join job computed from delivered lines."""
+    validated = validated_frame(landing)
+    return report_lines_from_validated(validated, delivered_lookup(validated) if with_lookup else None)
+
+
+def unknown_subcategory_from_validated(validated: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Ok product lines whose positive subcategory id the lookup lacks."""
     sid = D.field(D.fields("line"), 18).try_cast("bigint")
     known = R.checked_broadcast(lookup.select(F.col("subcategory_id").alias("_sid")))
-    return prods.withColumn("_sid", sid).where(F.col("_sid") > 0).join(known, "_sid", "left_anti") \
+    return _ok(validated, D.PRODUCT_FEED).withColumn("_sid", sid).where(F.col("_sid") > 0) \
+        .join(known, "_sid", "left_anti") \
         .select("feed", "file_name", "line_no", "line", F.lit("unknown_subcategory").alias("status"))
 
 
+def unknown_subcategory_lines(landing: DataFrame) -> DataFrame:
+    """Ok product lines whose positive subcategory id the delivered lookup lacks."""
+    validated = validated_frame(landing)
+    return unknown_subcategory_from_validated(validated, delivered_lookup(validated))
+
+
 def _report_files_job(spark: SparkSession, base_dir: str, with_lookup: bool, output_dir: str | None) -> DataFrame:
-    landing = T.landing_lines(spark, base_dir)
+    """Validate the delivered lines once and keep them for the job's three
+    outputs (quarantine, unknown-subcategory quarantine, report); the small
+    lookup is reduced once.  Both are released when the job ends."""
     work = fresh_work_dir(spark, "report-files")
-    quarantine_lines(validated_frame(landing), f"{work}/quarantine")
-    if with_lookup:
-        append_new(unknown_subcategory_lines(landing), f"{work}/quarantine", LOAD_KEY)
-    staged = sinks.write_staged_table(product_sales_report_lines(landing, with_lookup), f"{work}/lines",
-                                      key="product_id")
-    sinks.sink_report_text(staged, output_dir or f"{work}/report", order_by="product_id")
+    validated = validated_frame(T.landing_lines(spark, base_dir)).persist()
+    lookup = delivered_lookup(validated).persist() if with_lookup else None
+    try:
+        quarantine_lines(validated, f"{work}/quarantine")
+        if lookup is not None:
+            append_new(unknown_subcategory_from_validated(validated, lookup), f"{work}/quarantine", LOAD_KEY)
+        staged = sinks.write_staged_table(report_lines_from_validated(validated, lookup), f"{work}/lines",
+                                          key="product_id")
+        sinks.sink_report_text(staged, output_dir or f"{work}/report", order_by="product_id")
+    finally:
+        if lookup is not None:
+            lookup.unpersist()
+        validated.unpersist()
     return staged
 
 
