@@ -88,8 +88,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     current = current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.join(current, ["u", "v"], "left_anti").limit(1).count() + \
-            current.join(nxt, ["u", "v"], "left_anti").limit(1).count()
+        both = nxt.withColumn("_new", F.lit(True)).join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full")
+        changed = both.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
         current = nxt
         if changed == 0:
             labels = current.groupBy("u").agg(F.min("v").alias("component"))
