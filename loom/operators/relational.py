@@ -1,9 +1,10 @@
 """Relational building blocks of the join and count jobs.
 
 Each operator is a ``DataFrame -> DataFrame`` function over named columns.
-Aggregations are algebraic (count, sum, min/max of a struct), so Spark
-computes partial results before the shuffle and a hot key never reaches one
-task as raw rows.  Joins are left to Catalyst and adaptive execution, except
+Aggregations are algebraic (count, sum, min/max of a struct) and latest-row
+selections use a ranked window that Spark limits per key before the shuffle,
+so partial results cross the shuffle and a hot key never reaches one task as
+raw rows.  Joins are left to Catalyst and adaptive execution, except
 the small lookup join, which is broadcast only after its size is checked.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup that is shipped whole to every task, in rows and in estimated
@@ -186,15 +187,16 @@ def union_tagged(frames: Sequence[tuple[int, DataFrame]], tag: str = "record_typ
 
 def latest_by(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str],
               columns: Sequence[str]) -> DataFrame:
-    """One row per key: the row whose ``order`` tuple is greatest, with
-    ``columns`` returned unchanged.  Computed as the maximum of a struct that
-    leads with the order fields, which Spark aggregates partially before the
-    shuffle (a hot key is reduced on the map side)."""
+    """One row per key: the row whose ``order`` tuple is greatest (a null
+    field ranks lowest), with ``columns`` returned unchanged.
+
+    Planned as ``row_number() = 1`` over the key, which Spark turns into a
+    partial group limit before the shuffle: every map task keeps at most one
+    row per key, so a hot key is reduced on the map side and never reaches one
+    task as raw rows.  Rows that agree on every order field are taken to be
+    copies; any one of them is returned."""
     keys = [key] if isinstance(key, str) else list(key)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    fields = [c.alias(f"_o{i}") for i, c in enumerate(order_cols)]
-    payload = [F.col(c) for c in columns if c not in keys]
-    best = F.max(F.struct(*fields, *payload))
+    order_cols = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_cols))
     out_cols = list(columns) + [k for k in keys if k not in columns]
-    return df.groupBy(*keys).agg(best.alias("_best")).select(
-        *[F.col(k) if k in keys else F.col("_best")[k].alias(k) for k in out_cols])
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).select(*out_cols)
