@@ -5,9 +5,9 @@ Sales lines arrive more than once (a batch loaded twice) and are corrected
 same id.  These jobs pick one current version per key, measure the
 duplication, and flag lines that disagree with themselves or the master.
 
-"Latest version" is the maximum of a struct that leads with the ordering
-fields, an aggregate Spark combines before the shuffle, so a hot key is
-reduced map-side and never held whole by one task.
+"Latest version" is ``row_number() = 1`` per key over the ordering fields;
+Spark limits each key to one row in every map task before the shuffle, so a
+hot key is reduced map-side and never held whole by one task.
 """
 
 from __future__ import annotations
