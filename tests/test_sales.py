@@ -48,3 +48,15 @@ def test_unknown_positive_subcategory_fails_the_map_side_join(spark):
         sales.product_sales_subcategory_frame(order_details, products, lookup, "error").collect()
     got = sales.product_sales_subcategory_frame(order_details, products, lookup, "null").collect()
     assert [(r.product_id, r.subcategory_name, r.total_qty) for r in got] == [(1, "Road", 2)]
+
+
+def test_secondary_sort_colocates_and_orders_partitions(spark, sf001):
+    df = sales.secondary_sort(spark, sf001)
+    parts = df.select("product_id", "record_type").rdd.glom().collect()
+    seen = {}
+    for i, rows in enumerate(parts):
+        keys = [(r.product_id, r.record_type) for r in rows]
+        assert keys == sorted(keys)
+        for pid, _ in keys:
+            assert seen.setdefault(pid, i) == i
+    assert sum(len(p) for p in parts) == df.count()
