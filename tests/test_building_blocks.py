@@ -56,6 +56,7 @@ def test_project_delimited_is_strict(spark):
 
 
 def test_text_scan_splits_on_every_line_end(spark, scratch):
+    # A made-up file mixing LF, CRLF and CR line ends.
     path = f"{scratch}/t.txt"
     with open(path, "wb") as fh:
         fh.write(b"one\ntwo\r\nthree\rfour")

@@ -48,6 +48,7 @@ def _landing(spark, rows):
 
 
 def _f2_landing(spark):
+    # Made-up delivered product, sales and lookup lines; other fields hold "x".
     def product(pid, name, number, sub):
         f = ["x"] * 25
         f[0], f[1], f[2], f[18] = str(pid), name, number, sub
@@ -127,6 +128,7 @@ def test_upsert_merge_rules_and_idempotence(spark):
            "unit_price_discount double, line_total double, rowguid string, modified_date timestamp, " \
            "received_at timestamp"
     import datetime as dt
+    # Made-up target and delivered versions of four order lines.
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     target = spark.createDataFrame([
         (1, 10, None, 1, 5, 1, 1.0, 0.0, 1.0, "b", t0, t0),
@@ -146,6 +148,7 @@ def test_upsert_merge_rules_and_idempotence(spark):
 
 
 def test_duplicate_files_are_compared_as_line_multisets(spark):
+    # Made-up delivered sales files; "c.tsv" differs from "a.tsv" only in the multiset of its lines.
     sale = lambda qty: "\t".join(["1", "2", "", str(qty), "4", "1", "9.5", "0.0", "28.5", "g", "d"])
     rows = []
     for name, qtys in [("b.tsv", [1, 2, 2]), ("a.tsv", [2, 1, 2]), ("c.tsv", [2, 1, 1]), ("d.tsv", [2, 2, 1])]:
