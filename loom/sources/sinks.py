@@ -13,15 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Marker file that identifies a folder as a report written by this library.
+REPORT_MARKER = "_LOOM_REPORT"
+
+
 class OutputExistsError(FileExistsError):
     """Raised when a sink that refuses existing output finds its folder."""
 
 
-def _path_exists(df: DataFrame, path: str) -> bool:
+def _fs_path(df: DataFrame, path: str):
     jvm = df.sparkSession._jvm
-    hadoop_conf = df.sparkSession._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(hadoop_conf).exists(p)
+    return p, p.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
+
+
+def _path_exists(df: DataFrame, path: str) -> bool:
+    p, fs = _fs_path(df, path)
+    return fs.exists(p)
 
 
 def sink_key_value_text(df: DataFrame, path: str, key: str = "word", value: str = "n",
@@ -39,12 +47,18 @@ def sink_key_value_text(df: DataFrame, path: str, key: str = "word", value: str
 
 def sink_report_text(lines: DataFrame, path: str, order_by: str | Sequence[str] | None = None,
                      line: str = "line") -> None:
-    """Write value-only report lines, replacing ``path`` when it exists."""
+    """Write value-only report lines, replacing ``path`` when it holds an
+    earlier report of this library (marked by ``_LOOM_REPORT``).  Any other
+    existing folder is refused, never deleted."""
+    if _path_exists(lines, path) and not _path_exists(lines, f"{path.rstrip('/')}/{REPORT_MARKER}"):
+        raise OutputExistsError(f"refusing to replace {path}: it is not a report written by this library")
     out = lines
     if order_by:
         keys = [order_by] if isinstance(order_by, str) else list(order_by)
         out = out.orderBy(*keys)
     out.select(F.col(line).alias("value")).write.mode("overwrite").text(path)
+    marker, fs = _fs_path(lines, f"{path.rstrip('/')}/{REPORT_MARKER}")
+    fs.create(marker, True).close()
 
 
 def write_staged_table(df: DataFrame, path: str, key: str | Sequence[str] | None = None,

@@ -55,6 +55,14 @@ def test_report_sink_replaces_existing_folder(spark, scratch):
     second = spark.createDataFrame([(3, "three")], "product_id long, line string")
     sinks.sink_report_text(second, f"{scratch}/r", order_by="product_id")
     assert [r.value for r in spark.read.text(f"{scratch}/r").collect()] == ["three"]
+    # A folder this library did not write is refused, not replaced.
+    import os
+    os.makedirs(f"{scratch}/foreign")
+    with open(f"{scratch}/foreign/keep.txt", "w") as fh:
+        fh.write("x")
+    with pytest.raises(sinks.OutputExistsError):
+        sinks.sink_report_text(second, f"{scratch}/foreign", order_by="product_id")
+    assert os.path.exists(f"{scratch}/foreign/keep.txt")
 
 
 def test_double_text_is_jvm_form(spark):
