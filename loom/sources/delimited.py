@@ -70,10 +70,17 @@ def is_decimal_text(c: Column) -> Column:
 def project_delimited(lines: DataFrame, spec: dict[str, tuple[int, str]], sep: str = "\t",
                       line: str = "line") -> DataFrame:
     """Split each line on the literal ``sep`` (one trailing CR dropped, empty
-    fields kept) and project ``{name: (position, type)}``.  Casts are strict:
-    a missing field or a value that does not parse fails the job."""
+    fields kept) and project ``{name: (position, type)}``.  Strict in any
+    session: a missing field or a value that does not parse fails the job."""
     parts = F.split(without_trailing_cr(line), "\\Q" + sep + "\\E", -1)
-    return lines.select(*[parts.getItem(pos).cast(kind).alias(name) for name, (pos, kind) in spec.items()])
+    cols = []
+    for name, (pos, kind) in spec.items():
+        raw = F.get(parts, pos)
+        value = raw if kind == "string" else raw.try_cast(kind)
+        ok = (F.size(parts) > pos) & (F.lit(kind == "string") | value.isNotNull())
+        msg = F.concat(F.lit(f"field {pos} ({name}) does not parse as {kind}: "), F.coalesce(raw, F.lit("<missing>")))
+        cols.append(F.when(ok, value).otherwise(F.raise_error(msg)).alias(name))
+    return lines.select(*cols)
 
 
 def empty_to_null(c: Column) -> Column:

@@ -49,10 +49,17 @@ def test_project_delimited_is_strict(spark):
     lines = spark.createDataFrame([("a\tb\t1\t2",), ("a\tb\t1\t2.5",)], "line string")
     good = spark.createDataFrame([("a\tb\t1\t2\r",)], "line string")
     assert D.project_delimited(good, {"q": (3, "int")}).first().q == 2
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="does not parse"):
         D.project_delimited(lines, {"q": (3, "int")}).collect()
-    with pytest.raises(Exception):
+    with pytest.raises(Exception, match="missing"):
         D.project_delimited(lines, {"q": (9, "int")}).collect()
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        with pytest.raises(Exception, match="does not parse"):
+            D.project_delimited(lines, {"q": (3, "int")}).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
 
 
 def test_text_scan_splits_on_every_line_end(spark, scratch):
