@@ -63,8 +63,8 @@ def test_project_delimited_is_strict(spark):
 
 
 def test_text_scan_splits_on_every_line_end(spark, scratch):
-    # A made-up file mixing LF, CRLF and CR line ends.
+    # A made-up file with a byte-order mark and LF, CRLF and CR line ends.
     path = f"{scratch}/t.txt"
     with open(path, "wb") as fh:
-        fh.write(b"one\ntwo\r\nthree\rfour")
+        fh.write(b"\xef\xbb\xbfone\ntwo\r\nthree\rfour")
     assert [r.line for r in BB.scan_text_lines_of(spark, path).collect()] == ["one", "two", "three", "four"]
