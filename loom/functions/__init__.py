@@ -1,0 +1 @@
+"""Column expressions: tokens, case folding, pattern deletion, report rendering, UTC calendar."""

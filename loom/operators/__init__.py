@@ -1,0 +1 @@
+"""Reusable DataFrame operators: keyed aggregations, joins, sorts, unions, basket analysis."""

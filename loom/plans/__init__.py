@@ -1,0 +1 @@
+"""End-to-end jobs, each a function of (spark, base_dir) returning a DataFrame."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and the replay-safe tables their sinks maintain."""
