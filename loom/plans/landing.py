@@ -38,8 +38,9 @@ def validated_frame(landing: DataFrame) -> DataFrame:
 
 def file_fingerprints(landing: DataFrame) -> DataFrame:
     """Per file: an order-independent fingerprint of its ``ok`` lines (trailing
-    CR dropped), made of the line count and two independent 64-bit hash sums.
-    Equal multisets of lines give equal fingerprints."""
+    CR dropped): the line count, the sum of 64-bit xxHash values and the sum of
+    (32-bit Murmur3 value, line length) combined.  Equal multisets of lines give
+    equal fingerprints; candidates are then verified exactly."""
     ok = validated_frame(landing).where(F.col("status") == D.STATUS_OK) \
         .select("feed", "file_name", D.without_trailing_cr("line").alias("text"))
     h1 = F.xxhash64("text").cast("decimal(38,0)")
@@ -52,7 +53,7 @@ def append_new(rows: DataFrame, target: str, key: list[str]) -> int:
     """Append the rows whose key is not yet in the Parquet table at ``target``
     (created on first use).  Returns the number of rows appended."""
     spark = rows.sparkSession
-    if sinks._path_exists(rows, target):
+    if sinks.path_exists(rows, target):
         existing = spark.read.parquet(target).select(*key)
         files = rows.select(key[0]).distinct()
         existing = existing.join(files, key[0], "left_semi")

@@ -117,7 +117,7 @@ def run_word_count(lines: DataFrame, output_dir: str, case_sensitive: bool = Tru
     the ordered text is written from the staged table.  ``input_words`` is the
     sum of the staged counts: a metric observed on the map side could count a
     re-run stage twice after an executor is lost, the committed table cannot."""
-    if sinks._path_exists(lines, output_dir):
+    if sinks.path_exists(lines, output_dir):
         raise sinks.OutputExistsError(f"output folder already exists: {output_dir}")
     counts = count_words_frame(lines, case_sensitive, patterns)
     staging = staging_dir or f"{output_dir.rstrip('/')}-counts"

@@ -27,7 +27,8 @@ def _fs_path(df: DataFrame, path: str):
     return p, p.getFileSystem(df.sparkSession._jsc.hadoopConfiguration())
 
 
-def _path_exists(df: DataFrame, path: str) -> bool:
+def path_exists(df: DataFrame, path: str) -> bool:
+    """Whether ``path`` exists on the file system Spark would write it to."""
     p, fs = _fs_path(df, path)
     return fs.exists(p)
 
@@ -36,7 +37,7 @@ def sink_key_value_text(df: DataFrame, path: str, key: str = "word", value: str
                         single_file: bool = False) -> None:
     """Write ``key<TAB>value`` lines ordered by key (strings in UTF-8 byte
     order).  Refuses to run when ``path`` already exists, before any work."""
-    if _path_exists(df, path):
+    if path_exists(df, path):
         raise OutputExistsError(f"output folder already exists: {path}")
     ordered = df.orderBy(key)
     if single_file:
@@ -50,7 +51,7 @@ def sink_report_text(lines: DataFrame, path: str, order_by: str | Sequence[str]
     """Write value-only report lines, replacing ``path`` when it holds an
     earlier report of this library (marked by ``_LOOM_REPORT``).  Any other
     existing folder is refused, never deleted."""
-    if _path_exists(lines, path) and not _path_exists(lines, f"{path.rstrip('/')}/{REPORT_MARKER}"):
+    if path_exists(lines, path) and not path_exists(lines, f"{path.rstrip('/')}/{REPORT_MARKER}"):
         raise OutputExistsError(f"refusing to replace {path}: it is not a report written by this library")
     out = lines
     if order_by:
