@@ -46,3 +46,37 @@ def test_reduce_side_join_matches_python(spark, products, sales_rows):
         assert (g[4] is None and amount is None) or abs(g[4] - amount) < 1e-9
     lines = {r.product_id: r.line for r in sales.report_lines_frame(od, pr).collect()}
     assert lines == want_lines
+
+
+LOOKUP = st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["Road", "road ", "Trail", "Old"])), max_size=8)
+SUB_PRODUCTS = st.lists(st.tuples(st.integers(1, 5), st.sampled_from(NAMES), st.sampled_from(["A-1", "B-2"]),
+                                  st.sampled_from([None, 0, -1, 1, 2, 3, 4, 9])), max_size=10)
+
+
+@settings(max_examples=12, deadline=None)
+@given(SUB_PRODUCTS, SALES, LOOKUP)
+def test_map_side_join_lenient_matches_python(spark, products, sales_rows, lookup_lines):
+    pr = spark.createDataFrame(products, "product_id long, product_name string, product_number string, "
+                                         "product_subcategory_id long")
+    od = spark.createDataFrame(sales_rows, "product_id long, order_qty int, line_total double")
+    lk_rows = [(sid, 1, name, i + 1) for i, (sid, name) in enumerate(lookup_lines)]
+    lk = spark.createDataFrame(lk_rows, "product_subcategory_id long, product_category_id long, "
+                                        "subcategory_name string, line_no long")
+    lookup = {}
+    for sid, _, name, _ in lk_rows:
+        lookup[sid] = name
+    enriched = [(p, n, m, "" if (s or 0) <= 0 else lookup.get(s)) for p, n, m, s in products]
+
+    def key(t):
+        return (t[0].encode(), t[1].encode(), b"" if t[2] is None else b"\x01" + t[2].encode())
+
+    want_rows, _ = expected([(p, n, m) for p, n, m, _ in products], sales_rows)
+    got = {r.product_id: r for r in sales.product_sales_subcategory_frame(
+        od, pr, sales.subcategory_lookup_frame(lk), "null").collect()}
+    assert got.keys() == want_rows.keys()
+    for pid in want_rows:
+        matches = sorted(((n, m, s) for p, n, m, s in enriched if p == pid), key=key)
+        want_name = matches[0] if matches else (None, None, None)
+        r = got[pid]
+        assert (r.product_name, r.product_number, r.subcategory_name) == want_name
+        assert r.n_matches == len(matches) and r.total_qty == want_rows[pid][3]
