@@ -113,3 +113,33 @@ def test_calendar_results_do_not_depend_on_session_time_zone(spark, sf001):
         assert_same_rows(spark_rows(cleaning.late_order_details(spark, sf001)), late)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_latest_by_picks_the_greatest_order_tuple(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from loom.operators.relational import latest_by
+
+    rows_strategy = st.lists(st.tuples(st.integers(1, 4), st.one_of(st.none(), st.integers(1, 3)),
+                                       st.integers(1, 3), st.sampled_from(["a", "b", "B"])), min_size=1, max_size=25)
+
+    @settings(max_examples=10, deadline=None)
+    @given(rows_strategy)
+    def check(rows):
+        # Made-up versions of a few keys; a payload derived from every field
+        # makes rows that tie on all order fields exact copies.
+        data = [(k, m, r, g, f"{k}{m}{r}{g}") for k, m, r, g in rows]
+        df = spark.createDataFrame(data, "k int, m int, r int, g string, payload string")
+        got = {x.k: x.payload for x in latest_by(df, "k", ["m", "r", "g"], ["k", "payload"]).collect()}
+
+        def order(t):
+            return tuple((0,) if v is None else (1, v) for v in t[1:4])
+
+        want = {}
+        for t in data:
+            if t[0] not in want or order(t) > order(want[t[0]]):
+                want[t[0]] = t
+        assert got == {k: t[4] for k, t in want.items()}
+
+    check()
