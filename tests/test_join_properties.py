@@ -31,7 +31,7 @@ def expected(products, sales_rows):
     return rows, lines
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=12, deadline=None, derandomize=True)
 @given(PRODUCTS, SALES)
 def test_reduce_side_join_matches_python(spark, products, sales_rows):
     pr = spark.createDataFrame(products, "product_id long, product_name string, product_number string")
@@ -53,7 +53,7 @@ SUB_PRODUCTS = st.lists(st.tuples(st.integers(1, 5), st.sampled_from(NAMES), st.
                                   st.sampled_from([None, 0, -1, 1, 2, 3, 4, 9])), max_size=10)
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=12, deadline=None, derandomize=True)
 @given(SUB_PRODUCTS, SALES, LOOKUP)
 def test_map_side_join_lenient_matches_python(spark, products, sales_rows, lookup_lines):
     pr = spark.createDataFrame(products, "product_id long, product_name string, product_number string, "

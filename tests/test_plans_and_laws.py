@@ -124,7 +124,7 @@ def test_latest_by_picks_the_greatest_order_tuple(spark):
     rows_strategy = st.lists(st.tuples(st.integers(1, 4), st.one_of(st.none(), st.integers(1, 3)),
                                        st.integers(1, 3), st.sampled_from(["a", "b", "B"])), min_size=1, max_size=25)
 
-    @settings(max_examples=10, deadline=None)
+    @settings(max_examples=10, deadline=None, derandomize=True)
     @given(rows_strategy)
     def check(rows):
         # Made-up versions of a few keys; a payload derived from every field

@@ -19,7 +19,7 @@ def py_tokens(line):
     return [t for t in DELIMS.split(line) if t]
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(LINES)
 def test_tokens_match_python(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
@@ -27,7 +27,7 @@ def test_tokens_match_python(spark, lines):
     assert got == {i: py_tokens(s) for i, s in enumerate(lines)}
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(LINES)
 def test_case_folding_matches_python(spark, lines):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
@@ -44,7 +44,7 @@ PATTERN_LISTS = st.lists(st.sampled_from(["a", "x+", "[.,]", "B", "ax", "^x", "x
 JAVA_IN_PYTHON = {"\\s": "[ \t\n\x0b\f\r]", "x$": "x(?=(?:\r\n|[\n\r\u0085\u2028\u2029])?\\Z)"}
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(LINES, PATTERN_LISTS)
 def test_ordered_deletion_matches_python(spark, lines, patterns):
     df = spark.createDataFrame([(i, s) for i, s in enumerate(lines)], "i int, line string")
