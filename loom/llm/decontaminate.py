@@ -216,7 +216,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     hits words but names no item.  Null and empty texts have no words and are
     clean.  A benchmark of any size works: it is broadcast in blocks of
     ``block_chars`` characters, each needing two passes over the documents."""
-    merge = F.udf(lambda a, b: _merged([tuple(x) for x in a + b]), "array<struct<first: int, last: int>>")
+    merge = F.udf(lambda a, b: _merged([tuple(x) for x in a + (b or [])]), "array<struct<first: int, last: int>>")
     blocks = _item_blocks(benchmark, item_id, item_text, block_chars)
     found = docs.withColumn(out, _scan(docs, text_col, next(blocks), window, shingle)(F.col(text_col)))
     for items in blocks:
@@ -226,9 +226,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
         hits = staged(hits, "benchmark-hits")
         found = found.withColumn("_key", row_key(id_col, text_col)).join(hits, "_key", "left").withColumn(
             out, F.struct(
-                F.col(f"{out}.n_words"),
-                F.when(F.col("_more").isNull(), F.col(f"{out}.hits"))
-                .otherwise(merge(f"{out}.hits", "_more.hits")).alias("hits"),
+                F.col(f"{out}.n_words"), merge(f"{out}.hits", "_more.hits").alias("hits"),
                 F.array_sort(F.array_union(f"{out}.items", F.coalesce("_more.items", F.array().cast("array<string>"))))
                 .alias("items"))).drop("_key", "_more")
     n_hit = F.aggregate(f"{out}.hits", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"] + 1)

@@ -162,8 +162,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     Documents whose shingle sets have ``percent`` of their union in common are
     linked, ``component_id`` is the smallest id reachable over links, and
     ``kept`` marks the document that has this id itself.  Null and empty texts
-    are linked with nothing.  Rows sharing an id are one node of the graph;
-    rows without an id have no component and are kept.
+    are linked with nothing.  Rows that share an id but not their text are
+    grouped by their texts; rows without an id follow their text's group, and
+    without one have no component and are kept.
 
     Equal sets are one class and compared once.  In each bucket, every class is
     first compared with the one that shares most buckets.  Only classes that

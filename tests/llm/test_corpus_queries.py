@@ -100,8 +100,8 @@ def test_large_group_of_near_duplicates(spark):
 def test_near_duplicates_of_odd_documents(spark, odd_docs, no_docs):
     rows = near_duplicates.near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
-    assert all(r["kept"] for r in rows if r["doc_id"] is None or r["n_shingles"] == 0)
-    assert {r["component_id"] for r in rows if r["doc_id"] in (6, 7)} == {6}
+    assert all(r["kept"] for r in rows if r["n_shingles"] == 0)
+    assert Counter(r["component_id"] for r in rows if r["doc_id"] in (6, 7)) == {6: 3, 7: 1}
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
