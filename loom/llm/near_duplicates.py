@@ -26,6 +26,7 @@ BANDS, ROWS = 32, 5
 _RNG = np.random.default_rng(20)
 _FACTOR = (_RNG.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1))[:, None]
 _SHIFT = _RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)[:, None]
+_WORK = np.empty((BANDS * ROWS, 512), dtype=np.uint32)  # reused for every document
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 SKETCH = "n_shingles long, digest binary, registers binary"
@@ -43,8 +44,9 @@ def shingle_set(text: str | None, size: int, known: dict[bytes, int] | None = No
     words = blank_separated_words(text)
     if not words:
         return np.zeros(0, dtype=np.uint64)
-    for w in set(words) - known.keys():
-        known[w] = xxhash.xxh3_64_intdigest(w)
+    for w in set(words):
+        if w not in known:
+            known[w] = xxhash.xxh3_64_intdigest(w)
     h = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
     size = min(size, len(words))
     total = np.zeros(len(words) - size + 1, dtype=np.uint64)
@@ -58,8 +60,10 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     of its smallest hash, truncated to 0..255."""
     h = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full((len(_FACTOR), 1), 2**32 - 1, dtype=np.uint32)
-    for at in range(0, len(h), 4096):
-        part = h[None, at:at + 4096] * _FACTOR + _SHIFT
+    for at in range(0, len(h), _WORK.shape[1]):
+        part = _WORK[:, :len(h) - at]
+        np.multiply(h[None, at:at + part.shape[1]], _FACTOR, out=part)
+        np.add(part, _SHIFT, out=part)
         least = np.minimum(least, part.min(axis=1, keepdims=True))
     exponential = -np.log1p(-(least[:, 0] + 0.5) / 2**32)
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
