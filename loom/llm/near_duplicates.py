@@ -94,7 +94,7 @@ def sketch(shingle: int) -> Column:
                 s = shingle_set(text, shingle, known)
                 rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), registers(s).tobytes()) if len(s)
                             else (0, None, None))
-                if len(known) > 500_000:
+                if len(known) > 200_000:
                     known.clear()
             yield pd.DataFrame(rows, columns=["n_shingles", "digest", "registers"])
 
@@ -139,7 +139,7 @@ def _similar(shingle: int, percent: int) -> Column:
                 right = shingle_set(y, shingle, known)
                 common = len(left) + len(right) - len(np.union1d(left, right))
                 out.append(100 * common >= percent * (len(left) + len(right) - common))
-                if len(known) > 500_000:
+                if len(known) > 200_000:
                     known.clear()
             yield pd.Series(out, dtype=bool)
 
@@ -159,6 +159,19 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle:
                   .where(_similar(shingle, percent)("ta", "tb")).select("a", "b"), "similar-pairs")
 
 
+def _own_shingles(ids: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
+    """``(rep, own)``: how many shingles of each text no other of these texts has."""
+
+    @F.pandas_udf("array<long>")
+    def shingles(values: pd.Series) -> pd.Series:
+        known: dict[bytes, int] = {}
+        return values.map(lambda t: shingle_set(t, shingle, known).view(np.int64))
+
+    return ids.join(texts, F.col("rep") == F.col("_id")).select("rep", F.explode(shingles("_text")).alias("s")) \
+        .groupBy("s").agg(F.count("*").alias("n"), F.min("rep").alias("rep")).where("n = 1") \
+        .groupBy("rep").agg(F.count("*").alias("own"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """``(id_col, n_shingles, component_id, kept)`` for every row of ``docs``.
@@ -171,9 +184,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     without one have no component and are kept.
 
     Equal sets are one class and compared once.  In each bucket, every class is
-    first compared with the one that shares most buckets.  Only classes that
-    this leaves in another group are then compared with all others of their
-    buckets, so a large group of copies costs a comparison for each member."""
+    first compared with the one that shares most buckets, then with the one
+    that has fewest shingles of its own.  Only classes that this leaves in
+    another group are compared with all others of their buckets, unless shingles that no other class has rule it out.  So a large
+    group of copies costs about one comparison for each member."""
     sketched = docs.select(F.col(id_col).alias("_id"), sketch(shingle)(F.col(text_col)).alias("s")).select("_id", "s.*")
     sketched = staged(sketched, "sketches")
     classes = staged(sketched.where("n_shingles > 0 and _id is not null").groupBy("digest").agg(
@@ -201,11 +215,28 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     mixed = members.groupBy("key").agg(F.max(F.struct("weight", "rep", "group")).alias("c"), F.min("group").alias("x"),
                                        F.max("group").alias("y")).where("x != y").select("key", F.col("c.group").alias("main"))
     members = members.join(mixed, "key")
+    members = members.join(_own_shingles(members.select("rep").distinct(), texts, shingle), "rep", "left") \
+        .join(classes.select("rep", "n_shingles"), "rep") \
+        .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
+    members = staged(members, "mixed-buckets")
+    purest = members.groupBy("key").agg(F.max(F.struct(F.col("common") / F.col("n_shingles"), "rep", "group")).alias("c")) \
+        .select("key", F.col("c.rep").alias("centre"), F.col("c.group").alias("centre_group"))
+    members = members.drop("main").join(purest, "key")
+    star = members.where("group != centre_group") \
+        .select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
+    links = links.unionByName(_confirmed(star, classes, texts, shingle, percent))
+    groups = connected_components(links, "a", "b")
+    members = members.drop("group").join(groups, F.col("rep") == F.col("vertex"), "left") \
+        .withColumn("group", F.coalesce("component", "rep")).drop("vertex", "component") \
+        .join(groups, F.col("centre") == F.col("vertex"), "left").withColumn("main", F.coalesce("component", "centre"))
+    members = staged(members.select("key", "rep", "bits", "n_shingles", "common", "group", "main"), "regrouped-buckets")
     one, other = members.where("group != main").alias("one"), members.alias("other")
     apart = sum(F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("other.bits")[i])) for i in range(-(-BANDS * ROWS // 64)))
+    most = F.least("one.common", "other.common")
     unequal = BANDS * ROWS * (1 - percent / 100) / 2
     rest = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
                     & ((F.col("other.group") == F.col("other.main")) | (F.col("one.rep") < F.col("other.rep")))
+                    & (100 * most >= percent * (F.col("one.n_shingles") + F.col("other.n_shingles") - most))
                     & (apart <= unequal + 4 * unequal ** 0.5)) \
         .select(F.least("one.rep", "other.rep").alias("a"), F.greatest("one.rep", "other.rep").alias("b")).distinct()
     links = links.unionByName(_confirmed(rest, classes, texts, shingle, percent))
