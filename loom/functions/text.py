@@ -4,6 +4,7 @@ they run inside whole-stage code generation with no Python in the task."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 # are ordinary characters.  The pattern is a Java regular expression.
 DELIMITER_RUN = r"[ \t\n\r\f]+"
 
+# Spark compiles about this many nested replacements; longer lists are folded.
+MAX_NESTED_PATTERNS = 50
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -21,7 +25,7 @@ def _col(c: Column | str) -> Column:
 
 def token_array(line: Column | str) -> Column:
     """The tokens of a line, in order, as ``array<string>`` (never an empty token)."""
-    return F.filter(F.split(_col(line), DELIMITER_RUN), lambda t: t != F.lit(""))
+    return F.array_remove(F.split(_col(line), DELIMITER_RUN), "")
 
 
 def token_count(line: Column | str) -> Column:
@@ -50,9 +54,14 @@ def effective_patterns(patterns: Sequence[str]) -> list[str]:
 def strip_patterns(line: Column | str, patterns: Sequence[str]) -> Column:
     """Delete every match of each pattern, applying the patterns one after the
     other in the given order (never merged into one alternation, since order
-    changes the result).  Each pattern is a literal, compiled once per task."""
-    out = _col(line)
-    for p in effective_patterns(patterns):
+    changes the result).  In a short list each pattern is a literal, compiled
+    once per task; a long one is folded over as an array, since a plan cannot
+    nest thousands of expressions."""
+    out, own = _col(line), effective_patterns(patterns)
+    if len(own) > MAX_NESTED_PATTERNS:
+        listed = F.from_json(F.lit(json.dumps(own)), "array<string>")
+        return F.aggregate(listed, out, lambda text, p: F.regexp_replace(text, p, F.lit("")))
+    for p in own:
         out = F.regexp_replace(out, F.lit(p), F.lit(""))
     return out
 

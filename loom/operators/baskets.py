@@ -71,8 +71,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(vertex, component)`` where ``component`` is the least vertex id of the
     vertex's connected component.
 
@@ -84,9 +83,9 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     executors recompute at most one round."""
     checkpoint_root(edges.sparkSession)
     current = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
-    vertices = current.select(F.col("u").alias("vertex")).unionByName(current.select(F.col("v").alias("vertex")))
     current = current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    for _ in range(max_rounds):
+    vertices = current.select(F.col("u").alias("vertex")).unionByName(current.select(F.col("v").alias("vertex")))
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         both = nxt.withColumn("_new", F.lit(True)).join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full")
         changed = both.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
@@ -95,4 +94,3 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
             labels = current.groupBy("u").agg(F.min("v").alias("component"))
             return vertices.distinct().join(labels, F.col("vertex") == F.col("u"), "left") \
                 .select("vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component"))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

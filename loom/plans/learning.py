@@ -21,7 +21,9 @@ from loom.functions.calendar import utc_date
 from loom.plans.cleaning import current_products_frame, latest_order_details_frame
 from loom.plans.sales import subcategory_lookup_frame
 from loom.operators.relational import checked_broadcast
+from loom.session import fresh_work_dir
 from loom.sources import tables as T
+from loom.sources.sinks import write_staged_table
 
 HOLDOUT_MODULUS = 10
 
@@ -104,6 +106,11 @@ def daily_demand_frame(order_details: DataFrame) -> DataFrame:
         .agg(F.sum("order_qty").cast("double").alias("units"))
 
 
+def _staged_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily demand computed once and written, for the several steps that read it."""
+    return write_staged_table(daily_demand_frame(T.order_details(spark, base_dir)), fresh_work_dir(spark, "daily-demand"))
+
+
 def last_complete_day(daily: DataFrame, min_share: float = 0.5):
     """The last day whose total volume (units over all products) reaches
     ``min_share`` of the median day's; a thin trailing edge of the history,
@@ -115,24 +122,26 @@ def last_complete_day(daily: DataFrame, min_share: float = 0.5):
     return per_day.where(F.col("v") >= F.lit(float(median) * min_share)).agg(F.max("day")).first()[0]
 
 
-def forecast_frame(daily: DataFrame, horizon_days: int = 30, history_weeks: int = 12) -> DataFrame:
-    """Per product and future day, an intermittent-demand forecast from the
-    last ``history_weeks`` weeks of complete history:
+def forecast_frame(daily: DataFrame, horizon_days: int = 30, half_life_days: float = 60.0) -> DataFrame:
+    """Per product ever sold and future day, an intermittent-demand forecast
+    from the whole history, in which a day counts half as much as one
+    ``half_life_days`` later:
 
         units(day) = P(sale on a day) x median units on a sale day x weekday factor
 
     The median keeps rare bulk orders from inflating the forecast; the weekday
     factor is the product's share of sale days on that weekday, smoothed
-    towards uniform.  Products without a sale day in the window are not
-    forecast."""
+    towards uniform."""
     cutoff = last_complete_day(daily)
     if cutoff is None:
         return daily.sparkSession.createDataFrame([], "product_id bigint, forecast_day date, forecast_units double")
-    window_days = history_weeks * 7
-    recent = daily.where((F.col("day") <= F.lit(cutoff)) & (F.col("day") > F.date_sub(F.lit(cutoff), window_days))
-                         & (F.col("units") > 0)).withColumn("dow", F.dayofweek("day"))
+    days = (cutoff - daily.agg(F.min("day")).first()[0]).days + 1
+    fade = 0.5 ** (1 / half_life_days)
+    all_days = (1 - fade ** days) / (1 - fade)
+    age = F.greatest(F.datediff(F.lit(cutoff), "day"), F.lit(0))
+    recent = daily.where(F.col("units") > 0).withColumns({"dow": F.dayofweek("day"), "weight": F.pow(F.lit(fade), age)})
     per_product = recent.groupBy("product_id").agg(
-        (F.count(F.lit(1)) / F.lit(float(window_days))).alias("p_sale"),
+        F.least(F.sum("weight") / all_days, F.lit(1.0)).alias("p_sale"),
         F.percentile_approx("units", 0.5, 1000).alias("size"),
         F.count(F.lit(1)).alias("sale_days"))
     per_dow = recent.groupBy("product_id", "dow").agg(F.count(F.lit(1)).alias("dow_days"))
@@ -148,8 +157,8 @@ def forecast_frame(daily: DataFrame, horizon_days: int = 30, history_weeks: int
 
 
 def daily_product_demand_forecast(spark: SparkSession, base_dir: str, horizon_days: int = 30) -> DataFrame:
-    """Next month's daily units per product recently sold."""
-    return forecast_frame(daily_demand_frame(T.order_details(spark, base_dir)), horizon_days)
+    """Next month's daily units of every product ever sold."""
+    return forecast_frame(_staged_demand(spark, base_dir), horizon_days)
 
 
 def forecast_backtest(daily: DataFrame, horizon_days: int = 30) -> DataFrame:
@@ -189,4 +198,4 @@ def forecast_backtest(daily: DataFrame, horizon_days: int = 30) -> DataFrame:
 
 def demand_forecast_backtest(spark: SparkSession, base_dir: str, horizon_days: int = 30) -> DataFrame:
     """Errors of the demand forecast on the last complete month, held out."""
-    return forecast_backtest(daily_demand_frame(T.order_details(spark, base_dir)), horizon_days)
+    return forecast_backtest(_staged_demand(spark, base_dir), horizon_days)

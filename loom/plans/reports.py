@@ -204,10 +204,11 @@ def approx_orders_per_product(spark: SparkSession, base_dir: str, lg_k: int = 14
 def bernoulli_sample(df: DataFrame, fraction: float, seed: int) -> DataFrame:
     """Keep each physical row of a Parquet-backed ``df`` independently with
     probability ``fraction``.  The decision is a hash of the seed, the source
-    file and the row's index in that file, so repeated rows are decided
+    file's name and the row's index in that file, so a copy of the table gives
+    the same sample, so repeated rows are decided
     separately and the same seed picks the same rows however the input is
     split into tasks (unlike a per-partition random generator)."""
-    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    h = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
     u = F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
     return df.where(u < F.lit(fraction))
 

@@ -23,10 +23,6 @@ from loom.sources import sinks
 from loom.sources import tables as T
 from loom.session import checkpoint_root, fresh_work_dir
 
-# Skip lists are configuration; a list longer than this is refused rather
-# than inlined into the plan.
-MAX_SKIP_PATTERNS = 10_000
-
 log = logging.getLogger(__name__)
 
 
@@ -53,14 +49,12 @@ def validate_skip_patterns_frame(patterns: DataFrame) -> DataFrame:
 
 def load_skip_list(patterns: DataFrame, list_name: str) -> list[str]:
     """The patterns of one list in line order, validated before any text is
-    read.  Fails on an empty list, an invalid pattern or an oversized list."""
+    read.  Fails on an empty list or an invalid pattern."""
     rows = (patterns.where(F.col("list_name") == list_name)
             .select("line_no", "pattern", java_regex_is_valid("pattern").alias("valid"))
-            .orderBy("line_no").limit(MAX_SKIP_PATTERNS + 1).collect())
+            .orderBy("line_no").collect())
     if not rows:
         raise SkipListError(f"skip list {list_name!r} has no patterns")
-    if len(rows) > MAX_SKIP_PATTERNS:
-        raise SkipListError(f"skip list {list_name!r} exceeds {MAX_SKIP_PATTERNS} patterns")
     bad = [r["pattern"] for r in rows if not r["valid"]]
     if bad:
         raise SkipListError(f"skip list {list_name!r} holds invalid pattern(s): {bad}")
@@ -120,7 +114,7 @@ def run_word_count(lines: DataFrame, output_dir: str, case_sensitive: bool = Tru
     if sinks.path_exists(lines, output_dir):
         raise sinks.OutputExistsError(f"output folder already exists: {output_dir}")
     counts = count_words_frame(lines, case_sensitive, patterns)
-    staging = staging_dir or f"{output_dir.rstrip('/')}-counts"
+    staging = staging_dir or fresh_work_dir(lines.sparkSession, "word-counts")
     staged = sinks.write_staged_table(counts, staging)
     input_words = int(staged.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
     sinks.sink_key_value_text(staged, output_dir, "word", "n")

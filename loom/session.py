@@ -47,7 +47,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this setting must point at storage every executor can reach.
     Only when the session leaves it unset (a local session, as in tests) is a
-    fresh local folder created and registered as the session's setting.
+    fresh local folder created and registered as the session's setting; a
+    session on a cluster fails instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -56,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             # The SparkContext adds a per-application subfolder; stage next to it.
             root = os.path.dirname(root.rstrip("/"))
     if not root:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="loom-checkpoints-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -63,6 +63,11 @@ def is_integer_text(c: Column) -> Column:
     return c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull()
 
 
+def fits_int(c: Column) -> Column:
+    """An integer that a 32-bit column holds, as quantities are."""
+    return c.rlike(INTEGER_TEXT) & c.try_cast("int").isNotNull()
+
+
 def is_decimal_text(c: Column) -> Column:
     return c.rlike(DECIMAL_TEXT)
 
@@ -94,7 +99,7 @@ def line_status(feed: Column | str = "feed", line: Column | str = "line") -> Col
     f = F.split(text, "\t", -1)
     n = F.size(f)
     expected = F.coalesce(*[F.when(feed_c == k, F.lit(v)) for k, v in FIELD_COUNTS.items()], F.lit(-1))
-    sales_ok = is_integer_text(field(f, 3)) & is_integer_text(field(f, 4)) & is_decimal_text(field(f, 8))
+    sales_ok = fits_int(field(f, 3)) & is_integer_text(field(f, 4)) & is_decimal_text(field(f, 8))
     product_ok = is_integer_text(field(f, 0)) & ((field(f, 18) == "") | is_integer_text(field(f, 18)))
     subcat_ok = is_integer_text(field(f, 0))
     numbers_ok = (F.when(feed_c == SALES_FEED, sales_ok)
@@ -194,7 +199,7 @@ def scan_sales_strict(lines: DataFrame) -> DataFrame:
     header, short or unparseable line fails the job."""
     f = fields("line")
     text = without_trailing_cr("line")
-    ok = ((text != "") & (F.size(f) >= 9) & is_integer_text(field(f, 3)) & is_integer_text(field(f, 4))
+    ok = ((text != "") & (F.size(f) >= 9) & fits_int(field(f, 3)) & is_integer_text(field(f, 4))
           & is_decimal_text(field(f, 8)))
     return lines.select(
         _fail_unless(ok, field(f, 4).try_cast("bigint"), "sales").alias("product_id"),

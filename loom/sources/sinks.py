@@ -49,10 +49,16 @@ def sink_key_value_text(df: DataFrame, path: str, key: str = "word", value: str
 def sink_report_text(lines: DataFrame, path: str, order_by: str | Sequence[str] | None = None,
                      line: str = "line") -> None:
     """Write value-only report lines, replacing ``path`` when it holds an
-    earlier report of this library (marked by ``_LOOM_REPORT``).  Any other
-    existing folder is refused, never deleted."""
-    if path_exists(lines, path) and not path_exists(lines, f"{path.rstrip('/')}/{REPORT_MARKER}"):
+    earlier report of this library (marked by ``_LOOM_REPORT``) or one that a
+    stop left unfinished (marked beside the folder).  Any other existing folder
+    is refused, never deleted."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    begun = f"{folder}/_{name}{REPORT_MARKER}"  # marks the folder as ours while it is written
+    if path_exists(lines, path) and not path_exists(lines, f"{path.rstrip('/')}/{REPORT_MARKER}") \
+            and not path_exists(lines, begun):
         raise OutputExistsError(f"refusing to replace {path}: it is not a report written by this library")
+    note, fs = _fs_path(lines, begun)
+    fs.create(note, True).close()
     out = lines
     if order_by:
         keys = [order_by] if isinstance(order_by, str) else list(order_by)
@@ -60,6 +66,7 @@ def sink_report_text(lines: DataFrame, path: str, order_by: str | Sequence[str]
     out.select(F.col(line).alias("value")).write.mode("overwrite").text(path)
     marker, fs = _fs_path(lines, f"{path.rstrip('/')}/{REPORT_MARKER}")
     fs.create(marker, True).close()
+    fs.delete(note, False)
 
 
 def write_staged_table(df: DataFrame, path: str, key: str | Sequence[str] | None = None,
