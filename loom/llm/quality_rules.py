@@ -60,10 +60,14 @@ def symbol_count(text: Column, symbols: str = "#*$%&|<>") -> Column:
 
 def character_histogram(text: Column) -> Column:
     """Counts of ``CLASSES`` and of all other characters but white space."""
-    size = lambda c: F.length(F.regexp_replace(text, c, "")).cast("double")
-    own = F.array(*[size(f"[^{c}]+") for c in CLASSES])
     solid = F.length(F.regexp_replace(text, _BLANK, ""))
-    return bound(own, lambda x: F.concat(x, F.array(solid - F.aggregate(x, F.lit(0.0), lambda a, b: a + b))))
+    # Most characters are of the first class; the others are counted in what is left without it.
+    rest = F.regexp_replace(text, f"[{CLASSES[0]} \\t\\n\\x0B\\f\\r]+", "")
+    size = lambda r, c: F.length(F.regexp_replace(r, f"[^{c}]+", ""))
+    own = bound(rest, lambda r: F.array(solid - F.length(r), *[size(r, c) for c in CLASSES[1:]], F.length(r)))
+    last = len(CLASSES)
+    return bound(own, lambda x: F.transform(x, lambda n, i: F.when(
+        i == last, x[last] - sum(x[k] for k in range(1, last))).otherwise(n).cast("double")))
 
 
 def word_histogram(words: Column, lang: Column) -> Column:
