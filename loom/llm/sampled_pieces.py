@@ -276,7 +276,7 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, id
     def segment(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, keys in batches:
             out = []
-            for chunk in chunks(texts, 1_000_000):
+            for chunk in chunks(texts, 500_000):
                 out += sample_segmentations(shared.value, chunk.fillna("").tolist(),
                                             keys[chunk.index].to_numpy().astype(np.uint64), samples)
             yield pd.Series(out)
