@@ -29,7 +29,9 @@ _SHIFT = _RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)[:, None]
 _WORK = np.empty((BANDS * ROWS, 512), dtype=np.uint32)  # reused for every document
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
-SKETCH = "n_shingles long, digest binary, registers binary"
+WORDS = 8  # 64-bit words of a parity map
+
+SKETCH = "n_shingles long, digest binary, registers binary, parity array<long>"
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -69,6 +71,13 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return np.clip(np.floor(1 - np.log(exponential) / np.log(BASE)), 0, 255).astype(np.uint8)
 
 
+def parity(shingles: np.ndarray) -> list[int]:
+    """Bit map that tells, for each remainder of the hashes, whether an odd number
+    of shingles has it.  Two sets differ in at least as many shingles as their maps in bits."""
+    odd = np.bincount((shingles % np.uint64(64 * WORDS)).astype(np.int64), minlength=64 * WORDS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64).tolist()
+
+
 def estimate(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray) -> np.ndarray:
     """Most likely Jaccard similarity of pairs of sets with registers ``a`` and
     ``b`` (one row each) and known sizes, over a grid of similarities."""
@@ -92,11 +101,11 @@ def sketch(shingle: int) -> Column:
             rows = []
             for text in texts:
                 s = shingle_set(text, shingle, known)
-                rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), registers(s).tobytes()) if len(s)
-                            else (0, None, None))
+                rows.append((len(s), xxhash.xxh3_128_digest(s.tobytes()), registers(s).tobytes(), parity(s))
+                            if len(s) else (0, None, None, None))
                 if len(known) > 200_000:
                     known.clear()
-            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "registers"])
+            yield pd.DataFrame(rows, columns=["n_shingles", "digest", "registers", "parity"])
 
     return of
 
@@ -160,16 +169,27 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle:
 
 
 def _own_shingles(ids: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
-    """``(rep, own)``: how many shingles of each text no other of these texts has."""
+    """``(rep, own, own_parity)``: how many shingles of each text no other of
+    these texts has, and their parity map."""
 
     @F.pandas_udf("array<long>")
     def shingles(values: pd.Series) -> pd.Series:
         known: dict[bytes, int] = {}
         return values.map(lambda t: shingle_set(t, shingle, known).view(np.int64))
 
+    odd = [F.expr(f"bit_xor(if((s >> 6 & {WORDS - 1}) = {i}, shiftleft(1L, int(s & 63)), 0L))") for i in range(WORDS)]
     return ids.join(texts, F.col("rep") == F.col("_id")).select("rep", F.explode(shingles("_text")).alias("s")) \
         .groupBy("s").agg(F.count("*").alias("n"), F.min("rep").alias("rep")).where("n = 1") \
-        .groupBy("rep").agg(F.count("*").alias("own"))
+        .groupBy("rep").agg(F.count("*").alias("own"), F.array(*odd).alias("own_parity"))
+
+
+def _differing(a: str, b: str) -> Column:
+    """At least so many shingles are in only one of the sets of rows ``a`` and
+    ``b``: those of their own, and what the rest differs in by number or parity."""
+    x, y = (lambda c: F.col(f"{a}.{c}")), (lambda c: F.col(f"{b}.{c}"))
+    bits = sum(F.bit_count(x("shared")[i].bitwiseXOR(y("shared")[i])) for i in range(WORDS))
+    own = x("n_shingles") - x("common") + y("n_shingles") - y("common")
+    return own + F.greatest(F.abs(x("common") - y("common")), bits)
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id",
@@ -186,13 +206,14 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     Equal sets are one class and compared once.  In each bucket, every class is
     first compared with the one that shares most buckets, then with the one
     that has fewest shingles of its own.  Only classes that this leaves in
-    another group are compared with all others of their buckets, unless shingles that no other class has rule it out.  So a large
-    group of copies costs about one comparison for each member."""
+    another group are compared with all others of their buckets, unless the
+    number of shingles in which two sets surely differ rules the pair out.  So a
+    large group of copies costs about one comparison for each member."""
     sketched = docs.select(F.col(id_col).alias("_id"), sketch(shingle)(F.col(text_col)).alias("s")).select("_id", "s.*")
     sketched = staged(sketched, "sketches")
     classes = staged(sketched.where("n_shingles > 0 and _id is not null").groupBy("digest").agg(
-        F.min("_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")),
-        "classes")
+        F.min("_id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"),
+        F.first("parity").alias("parity")), "classes")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
 
     @F.pandas_udf("array<struct<key: long, bits: array<long>>>")
@@ -216,9 +237,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
                                        F.max("group").alias("y")).where("x != y").select("key", F.col("c.group").alias("main"))
     members = members.join(mixed, "key")
     members = members.join(_own_shingles(members.select("rep").distinct(), texts, shingle), "rep", "left") \
-        .join(classes.select("rep", "n_shingles"), "rep") \
-        .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0)))
-    members = staged(members, "mixed-buckets")
+        .join(classes.select("rep", "n_shingles", "parity"), "rep") \
+        .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))) \
+        .withColumn("shared", F.array(*[F.col("parity")[i].bitwiseXOR(F.coalesce(F.col("own_parity")[i], F.lit(0)))
+                                        for i in range(WORDS)]))
+    members = staged(members.drop("own", "own_parity", "parity"), "mixed-buckets")
     purest = members.groupBy("key").agg(F.max(F.struct(F.col("common") / F.col("n_shingles"), "rep", "group")).alias("c")) \
         .select("key", F.col("c.rep").alias("centre"), F.col("c.group").alias("centre_group"))
     members = members.drop("main").join(purest, "key")
@@ -229,14 +252,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     members = members.drop("group").join(groups, F.col("rep") == F.col("vertex"), "left") \
         .withColumn("group", F.coalesce("component", "rep")).drop("vertex", "component") \
         .join(groups, F.col("centre") == F.col("vertex"), "left").withColumn("main", F.coalesce("component", "centre"))
-    members = staged(members.select("key", "rep", "bits", "n_shingles", "common", "group", "main"), "regrouped-buckets")
+    members = staged(members.select("key", "rep", "bits", "n_shingles", "common", "shared", "group", "main"),
+                     "regrouped-buckets")
     one, other = members.where("group != main").alias("one"), members.alias("other")
     apart = sum(F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("other.bits")[i])) for i in range(-(-BANDS * ROWS // 64)))
-    most = F.least("one.common", "other.common")
     unequal = BANDS * ROWS * (1 - percent / 100) / 2
     rest = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
                     & ((F.col("other.group") == F.col("other.main")) | (F.col("one.rep") < F.col("other.rep")))
-                    & (100 * most >= percent * (F.col("one.n_shingles") + F.col("other.n_shingles") - most))
+                    & ((100 + percent) * _differing("one", "other")
+                       <= (100 - percent) * (F.col("one.n_shingles") + F.col("other.n_shingles")))
                     & (apart <= unequal + 4 * unequal ** 0.5)) \
         .select(F.least("one.rep", "other.rep").alias("a"), F.greatest("one.rep", "other.rep").alias("b")).distinct()
     links = links.unionByName(_confirmed(rest, classes, texts, shingle, percent))
