@@ -1,7 +1,7 @@
 """Command-line runner: ``python -m loom <job> --base-dir DIR [options]``.
 
-Jobs read the Parquet tables in ``--base-dir`` and write their outputs where
-the options say.  ``python -m loom query MODULE:FUNCTION --base-dir DIR``
+Jobs read text files, or the Parquet tables in ``--base-dir``, and write their
+outputs where the options say.  ``python -m loom query MODULE:FUNCTION --base-dir DIR``
 runs any function of ``(spark, base_dir)`` and shows its result.
 """
 
@@ -20,15 +20,23 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
 
     wc = sub.add_parser("word-count", help="token frequencies as word<TAB>count text")
-    wc.add_argument("--base-dir", required=True)
+    source = wc.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder of text files")
+    source.add_argument("--base-dir", help="folder of tables")
     wc.add_argument("--output", required=True, help="must not exist")
     wc.add_argument("--case-insensitive", action="store_true")
-    wc.add_argument("--skip-list", help="name of a skip-pattern list")
+    skip = wc.add_mutually_exclusive_group()
+    skip.add_argument("--skip-file", help="text file with a pattern per line")
+    skip.add_argument("--skip-list", help="name of a skip-pattern list of the tables")
 
     for name, helptext in (("product-sales", "reduce-side join report"),
                            ("product-sales-subcategory", "map-side join report")):
         p = sub.add_parser(name, help=helptext)
-        p.add_argument("--base-dir", required=True)
+        p.add_argument("--base-dir", help="folder of tables, unless text files are given")
+        p.add_argument("--sales", help="folder of tab-separated sales files")
+        p.add_argument("--products", help="folder of tab-separated product files")
+        if name == "product-sales-subcategory":
+            p.add_argument("--subcategories", help="tab-separated lookup file")
         p.add_argument("--output", required=True, help="replaced when it exists")
 
     q = sub.add_parser("query", help="run MODULE:FUNCTION(spark, base_dir) and show rows")
@@ -37,17 +45,31 @@ def main(argv: list[str] | None = None, spark=None) -> None:
     q.add_argument("--rows", type=int, default=20)
 
     args = parser.parse_args(argv)
+    if args.job == "word-count" and args.skip_list and not args.base_dir:
+        parser.error("--skip-list needs --base-dir")
+    files = []
+    if args.job.startswith("product-sales"):
+        files = [args.sales, args.products] + ([args.subcategories] if "subcategories" in args else [])
+        if any(files) == bool(args.base_dir) or any(files) and not all(files):
+            parser.error("give either --base-dir or all of the text inputs")
     own_session = spark is None
     spark = spark or build_session(args.master)
     if args.job == "word-count":
         from loom.plans import wordcount
-        from loom.sources import tables
+        from loom.sources import delimited, tables
         patterns = None
         if args.skip_list:
             patterns = wordcount.load_skip_list(tables.skip_patterns(spark, args.base_dir), args.skip_list)
-        run = wordcount.run_word_count(tables.corpus_lines(spark, args.base_dir).select("line"), args.output,
+        elif args.skip_file:
+            patterns = wordcount.read_skip_file(spark, args.skip_file)
+        lines = delimited.read_text_lines(spark, args.input, "text") if args.input \
+            else tables.corpus_lines(spark, args.base_dir)
+        run = wordcount.run_word_count(lines.select("line"), args.output,
                                        case_sensitive=not args.case_insensitive, patterns=patterns)
         print(f"input_words={run.input_words}")
+    elif any(files):
+        from loom.plans import landing
+        landing.product_sales_text_files(spark, *files[:2], args.output, *files[2:])
     elif args.job == "product-sales":
         from loom.plans import sales
         sales.product_sales(spark, args.base_dir, output_dir=args.output)

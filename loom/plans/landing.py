@@ -10,6 +10,7 @@ twice.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,29 +50,23 @@ def file_fingerprints(landing: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
 
 
-def append_new(rows: DataFrame, target: str, key: list[str]) -> int:
+def append_new(rows: DataFrame, target: str, key: list[str]) -> DataFrame:
     """Append the rows whose key is not yet in the Parquet table at ``target``
-    (created on first use).  Returns the number of rows appended."""
-    spark = rows.sparkSession
+    (created on first use, also without rows) and return the table."""
+    table = rows.sparkSession.read.schema(rows.schema)
     if sinks.path_exists(rows, target):
-        existing = spark.read.parquet(target).select(*key)
+        existing = table.parquet(target).select(*key)
         files = rows.select(key[0]).distinct()
         existing = existing.join(files, key[0], "left_semi")
         rows = rows.join(existing, key, "left_anti")
-    staged = rows.persist()
-    try:
-        n = staged.count()
-        if n:
-            staged.write.mode("append").parquet(target)
-    finally:
-        staged.unpersist()
-    return n
+    rows.write.mode("append").parquet(target)
+    return table.parquet(target)
 
 
-def quarantine_lines(validated: DataFrame, target: str) -> int:
+def quarantine_lines(validated: DataFrame, target: str) -> None:
     """Append non-ok lines, with their status, to the quarantine table."""
     bad = validated.where(F.col("status") != D.STATUS_OK).select("feed", "file_name", "line_no", "line", "status")
-    return append_new(bad, target, LOAD_KEY)
+    append_new(bad, target, LOAD_KEY)
 
 
 # ------------------------------------------------------------------ queries
@@ -167,8 +162,7 @@ def load_order_detail_files(spark: SparkSession, base_dir: str, target_dir: str
     validated = validated_frame(T.landing_lines(spark, base_dir).where(F.col("feed") == D.SALES_FEED))
     quarantine_lines(validated, quarantine_dir or f"{work}/quarantine")
     typed = D.parse_sales_lines(validated.where(F.col("status") == D.STATUS_OK))
-    append_new(typed, target, LOAD_KEY)
-    return spark.read.parquet(target)
+    return append_new(typed, target, LOAD_KEY)
 
 
 PRODUCT_LOAD_COLUMNS = ["file_name", "line_no", "product_id", "product_name", "product_number",
@@ -184,8 +178,7 @@ def load_product_files(spark: SparkSession, base_dir: str, target_dir: str | Non
     validated = validated_frame(T.landing_lines(spark, base_dir).where(F.col("feed") == D.PRODUCT_FEED))
     quarantine_lines(validated, quarantine_dir or f"{work}/quarantine")
     typed = D.parse_product_lines(validated.where(F.col("status") == D.STATUS_OK))
-    append_new(typed, target, LOAD_KEY)
-    return spark.read.parquet(target).select(*PRODUCT_LOAD_COLUMNS)
+    return append_new(typed, target, LOAD_KEY).select(*PRODUCT_LOAD_COLUMNS)
 
 
 def merge_latest(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -200,16 +193,26 @@ def merge_latest(target: DataFrame, source: DataFrame) -> DataFrame:
     return R.latest_by(both, "sales_order_detail_id", ["modified_date", "_from_target", "rowguid"], cols)
 
 
-def upsert_order_details(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_order_details(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge the ok delivered sales lines into the current order-line table and
-    write the merged table; non-ok lines go to the quarantine."""
+    return it; non-ok lines go to the quarantine.
+
+    Every run writes a new version of the table to a folder of its own in
+    ``target_dir``.  The last finished one is the table, so a stopped run
+    changes nothing; the first run starts from the latest ``order_details``."""
     work = fresh_work_dir(spark, "upsert-order-details")
-    current = latest_order_details_frame(T.order_details(spark, base_dir))
+    target = target_dir or f"{work}/order_details"
+    versions = sinks.finished_folders(spark, target)
+    if versions:
+        current, last = spark.read.parquet(f"{target}/{versions[-1]}"), int(versions[-1].split("-")[1])
+    else:
+        current, last = latest_order_details_frame(T.order_details(spark, base_dir)), 0
     validated = validated_frame(T.landing_lines(spark, base_dir).where(F.col("feed") == D.SALES_FEED))
     quarantine_lines(validated, f"{work}/quarantine")
     source = D.parse_sales_lines(validated.where(F.col("status") == D.STATUS_OK)).drop("file_name", "line_no")
     merged = merge_latest(current, source)
-    return sinks.write_staged_table(merged, output_dir or f"{work}/order_details", key="sales_order_detail_id")
+    return sinks.write_staged_table(merged, f"{target}/version-{last + 1:08d}-{uuid.uuid4().hex[:8]}",
+                                    key="sales_order_detail_id")
 
 
 # ---------------------------------------------------- join jobs from files
@@ -269,36 +272,46 @@ def unknown_subcategory_lines(landing: DataFrame) -> DataFrame:
     return unknown_subcategory_from_validated(validated, delivered_lookup(validated))
 
 
-def _report_files_job(spark: SparkSession, base_dir: str, with_lookup: bool, output_dir: str | None) -> DataFrame:
-    """Validate the delivered lines once and keep them for the job's three
-    outputs (quarantine, unknown-subcategory quarantine, report); the small
-    lookup is reduced once.  Both are released when the job ends."""
-    work = fresh_work_dir(spark, "report-files")
-    validated = validated_frame(T.landing_lines(spark, base_dir)).persist()
-    lookup = delivered_lookup(validated).persist() if with_lookup else None
-    try:
-        quarantine_lines(validated, f"{work}/quarantine")
-        if lookup is not None:
-            append_new(unknown_subcategory_from_validated(validated, lookup), f"{work}/quarantine", LOAD_KEY)
-        staged = sinks.write_staged_table(report_lines_from_validated(validated, lookup), f"{work}/lines",
-                                          key="product_id")
-        sinks.sink_report_text(staged, output_dir or f"{work}/report", order_by="product_id")
-    finally:
-        if lookup is not None:
-            lookup.unpersist()
-        validated.unpersist()
+def _report_job(validated: DataFrame, lookup: DataFrame | None, output_dir: str | None,
+                quarantine_dir: str | None = None) -> DataFrame:
+    """Set bad lines aside, compute the report, write it as text and return its
+    lines.  With a lookup, products of unknown subcategories are set aside too."""
+    work = fresh_work_dir(validated.sparkSession, "report-files")
+    bad = validated.where(F.col("status") != D.STATUS_OK)
+    if lookup is not None:
+        lookup = sinks.write_staged_table(lookup, f"{work}/lookup")
+        bad = bad.unionByName(unknown_subcategory_from_validated(validated, lookup))
+    bad.write.parquet(quarantine_dir or f"{work}/quarantine")
+    staged = sinks.write_staged_table(report_lines_from_validated(validated, lookup), f"{work}/lines", key="product_id")
+    sinks.sink_report_text(staged, output_dir or f"{work}/report", order_by="product_id")
     return staged
 
 
 def product_sales_report_files(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
     """The reduce-side join job from delivered files to a text report."""
-    return _report_files_job(spark, base_dir, False, output_dir)
+    return _report_job(validated_frame(T.landing_lines(spark, base_dir)), None, output_dir)
 
 
 def product_sales_subcategory_report_files(spark: SparkSession, base_dir: str,
                                            output_dir: str | None = None) -> DataFrame:
     """The map-side join job from delivered files, with subcategory names."""
-    return _report_files_job(spark, base_dir, True, output_dir)
+    validated = validated_frame(T.landing_lines(spark, base_dir))
+    return _report_job(validated, delivered_lookup(validated), output_dir)
+
+
+def product_sales_text_files(spark: SparkSession, sales_dir: str, product_dir: str, output_dir: str,
+                             lookup_file: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+    """Either join job over folders of tab-separated text files: without
+    ``lookup_file`` the reduce-side join, with it the map-side join, where a
+    later line of that file wins.  ``quarantine_dir``, which must not exist,
+    gets the lines set aside."""
+    lines = D.read_text_lines(spark, sales_dir, D.SALES_FEED) \
+        .unionByName(D.read_text_lines(spark, product_dir, D.PRODUCT_FEED))
+    lookup = None
+    if lookup_file:
+        lines = lines.unionByName(D.read_text_lines(spark, lookup_file, D.SUBCATEGORY_FEED))
+        lookup = delivered_lookup(validated_frame(D.read_text_lines(spark, lookup_file, D.SUBCATEGORY_FEED, ordered=True)))
+    return _report_job(validated_frame(lines), lookup, output_dir, quarantine_dir)
 
 
 # DuckDB statements computing the same results over the tables.

@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loom.functions.text import (fold_case, java_regex_is_valid,
@@ -21,6 +21,7 @@ from loom.functions.text import (fold_case, java_regex_is_valid,
 from loom.operators import relational as R
 from loom.sources import sinks
 from loom.sources import tables as T
+from loom.sources.delimited import read_text_lines
 from loom.session import checkpoint_root, fresh_work_dir
 
 log = logging.getLogger(__name__)
@@ -55,12 +56,24 @@ def load_skip_list(patterns: DataFrame, list_name: str) -> list[str]:
             .orderBy("line_no").collect())
     if not rows:
         raise SkipListError(f"skip list {list_name!r} has no patterns")
+    return _valid_patterns(rows, list_name)
+
+
+def _valid_patterns(rows: list[Row], source: str) -> list[str]:
     bad = [r["pattern"] for r in rows if not r["valid"]]
     if bad:
-        raise SkipListError(f"skip list {list_name!r} holds invalid pattern(s): {bad}")
+        raise SkipListError(f"skip list {source!r} holds invalid pattern(s): {bad}")
     return [r["pattern"] for r in rows]
 
 
+def read_skip_file(spark: SparkSession, path: str) -> list[str]:
+    """The patterns of a text file, one per line, in order.  Fails when the file
+    can't be read or holds an invalid pattern; an empty file deletes nothing."""
+    lines = read_text_lines(spark, path, "skip", ordered=True).withColumnRenamed("line", "pattern")
+    return _valid_patterns(lines.select("line_no", "pattern", java_regex_is_valid("pattern").alias("valid"))
+                           .orderBy("line_no").collect(), path)
+
+
 # ------------------------------------------------------------------- frames
 
 
@@ -121,6 +134,15 @@ def run_word_count(lines: DataFrame, output_dir: str, case_sensitive: bool = Tru
     return WordCountRun(staged, input_words, output_dir)
 
 
+def word_count_text_files(spark: SparkSession, input_dir: str, output_dir: str, skip_file: str | None = None,
+                          case_sensitive: bool = True) -> WordCountRun:
+    """The word-count job over the text files of a folder, with an optional file
+    of patterns to delete."""
+    patterns = read_skip_file(spark, skip_file) if skip_file else None
+    lines = read_text_lines(spark, input_dir, "text").select("line")
+    return run_word_count(lines, output_dir, case_sensitive, patterns)
+
+
 def _word_count_query(spark: SparkSession, base_dir: str, case_sensitive: bool,
                       list_name: str | None, purpose: str) -> DataFrame:
     patterns = load_skip_list(T.skip_patterns(spark, base_dir), list_name) if list_name else None

@@ -1,8 +1,7 @@
 """Tab-separated delivered files, read by position.
 
 Delivered files arrive as rows ``(feed, file_name, line_no, line)``, one per
-physical line (``spark.read.text`` with the file's path and line number gives
-the same shape).  Fields are separated by tab, unquoted, and an empty field
+physical line; ``read_text_lines`` gives that shape for a folder of files.  Fields are separated by tab, unquoted, and an empty field
 means null.  Nothing here uses the CSV reader, which drops blank lines and
 lets a leading quote swallow tabs.
 
@@ -43,6 +42,19 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
+def read_text_lines(spark: SparkSession, path: str, feed: str, ordered: bool = False) -> DataFrame:
+    """``(feed, file_name, line_no, line)`` of every text file at or below ``path``.
+
+    Large files are read in parts, so lines have no number: ``line_no`` is null,
+    or with ``ordered`` a value that only sorts the lines of a file."""
+    files = spark.read.option("recursiveFileLookup", "true").text(path)
+    place = F.lit(None).cast("bigint")
+    if ordered:
+        place = F.struct(F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("n"))
+    return files.select(F.lit(feed).alias("feed"), F.col("_metadata.file_path").alias("file_name"),
+                        place.alias("line_no"), F.col("value").alias("line"))
+
+
 def without_trailing_cr(line: Column | str = "line") -> Column:
     """The line with one trailing carriage return removed."""
     col = F.col(line) if isinstance(line, str) else line

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,17 @@ def path_exists(df: DataFrame, path: str) -> bool:
     return fs.exists(p)
 
 
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names, in order, of the folders in ``path`` that a finished write left."""
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [x.getPath().getName() for x in fs.listStatus(folder)]
+    return sorted(n for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS")))
+
+
 def sink_key_value_text(df: DataFrame, path: str, key: str = "word", value: str = "n",
                         single_file: bool = False) -> None:
     """Write ``key<TAB>value`` lines ordered by key (strings in UTF-8 byte
