@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from loom.operators import baskets as B
 from loom.plans.cleaning import latest_order_details_frame
+from loom.session import fresh_work_dir
 from loom.sources import tables as T
+from loom.sources.sinks import write_staged_table
 
 
 def basket_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct ``(sales_order_id, product_id)`` of current lines with qty > 0."""
+    """Distinct ``(sales_order_id, product_id)`` of current lines with qty > 0,
+    staged so that the steps that follow do not read the sales lines again."""
     latest = latest_order_details_frame(T.order_details(spark, base_dir))
-    return latest.where(F.col("order_qty") > 0).select("sales_order_id", "product_id").distinct()
+    items = latest.where(F.col("order_qty") > 0).select("sales_order_id", "product_id").distinct()
+    return write_staged_table(items, fresh_work_dir(spark, "basket-items"))
 
 
 def product_pairs_in_orders(spark: SparkSession, base_dir: str, min_orders: int = 3) -> DataFrame:

@@ -78,8 +78,9 @@ def current_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def duplicate_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line ids delivered more than once: rows, distinct versions and the
-    quantity counted in excess of the latest version."""
-    od = T.order_details(spark, base_dir)
+    quantity counted in excess of the latest version.  One shuffle by line id
+    serves both groupings."""
+    od = T.order_details(spark, base_dir).repartition("sales_order_detail_id")
     versions = od.groupBy(*T.ORDER_DETAIL_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
     latest = F.max(F.struct("modified_date", "received_at", "rowguid", "order_qty"))
     per_line = versions.groupBy("sales_order_detail_id").agg(
@@ -143,13 +144,17 @@ def late_order_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sales_outside_sell_period(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Lines dated before their product's sell start or after its sell end."""
+    """Lines dated before their product's sell start or after its sell end.
+
+    The periods are staged: only a join of plain inputs can be split by Spark
+    when one product has very many lines."""
     od = T.order_details(spark, base_dir).select("sales_order_detail_id", "rowguid", "product_id",
                                                   "modified_date")
     cur = current_products_frame(T.products(spark, base_dir),
                                  ["product_id", "sell_start_date", "sell_end_date", "modified_date"]) \
         .select("product_id", "sell_start_date", "sell_end_date")
-    joined = od.join(cur, "product_id", "inner")
+    periods = sinks.write_staged_table(cur, fresh_work_dir(spark, "sell-periods"))
+    joined = od.join(periods, "product_id", "inner")
     reason = (F.when(F.col("modified_date") < F.col("sell_start_date"), F.lit("before_start"))
               .when(F.col("sell_end_date").isNotNull() & (F.col("modified_date") > F.col("sell_end_date")),
                     F.lit("after_end")))

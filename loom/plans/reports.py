@@ -15,7 +15,9 @@ from loom.operators import relational as R
 from loom.plans.cleaning import (assign_subcategory, current_products_frame,
                                  latest_order_details_frame)
 from loom.plans.sales import subcategory_lookup_frame
+from loom.session import fresh_work_dir
 from loom.sources import tables as T
+from loom.sources.sinks import write_staged_table
 
 
 def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -118,16 +120,24 @@ def top_products_by_revenue(spark: SparkSession, base_dir: str, k: int = 10) ->
 
 
 def product_rank_in_subcategory(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each product's revenue rank and share within its current subcategory."""
+    """Each product's revenue rank and share within its current subcategory,
+    ranked in ranges so that no task sorts a whole subcategory."""
     revenue = _revenue_per_product(spark, base_dir)
     assigned = assign_subcategory(revenue, _current(spark, base_dir, "product_subcategory_id"),
                                   _lookup(spark, base_dir))
-    w_rank = Window.partitionBy("subcategory_id").orderBy(F.col("total_amount").desc(), F.col("product_id"))
-    w_all = Window.partitionBy("subcategory_id")
-    sub_total = F.sum("total_amount").over(w_all)
-    return assigned.select(
-        "subcategory_id", "product_id", F.row_number().over(w_rank).cast("int").alias("rank"), "total_amount",
-        F.when(sub_total != 0, F.col("total_amount") / sub_total).alias("share"))
+    order = [F.col("total_amount").desc(), F.col("product_id")]
+    ranges = assigned.repartitionByRange("subcategory_id", *order).withColumn("part", F.spark_partition_id())
+    ranges = write_staged_table(ranges, fresh_work_dir(spark, "revenue-ranges"))
+    # One row for each range and subcategory: what comes before it, and the whole.
+    sizes = ranges.groupBy("subcategory_id", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
+    whole = Window.partitionBy("subcategory_id")
+    earlier = F.sum("n").over(whole.orderBy("part")) - F.col("n")
+    sizes = sizes.select("subcategory_id", "part", earlier.alias("earlier"), F.sum("amount").over(whole).alias("sub_total"))
+    in_range = F.row_number().over(Window.partitionBy("subcategory_id", "part").orderBy(*order))
+    ranked = ranges.withColumn("in_range", in_range).join(sizes, ["subcategory_id", "part"])
+    return ranked.select(
+        "subcategory_id", "product_id", (F.col("earlier") + F.col("in_range")).cast("int").alias("rank"), "total_amount",
+        F.when(F.col("sub_total") != 0, F.col("total_amount") / F.col("sub_total")).alias("share"))
 
 
 def returns_by_product(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loom.functions.text import (fold_case, java_regex_is_valid,
-                                 strip_patterns, token_array, token_count)
+                                 strip_patterns, token_array)
 from loom.operators import relational as R
 from loom.sources import sinks
 from loom.sources import tables as T
@@ -235,13 +235,15 @@ def word_bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def document_keywords(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` highest tf-idf words of each file, score = tf * ln(D / df)."""
-    lines = T.corpus_lines(spark, base_dir)
-    tokens = tokens_frame(lines, case_sensitive=False, keep=("doc_path",))
-    tf = R.count_by_key(tokens, ["doc_path", "word"], "tf")
-    df = tf.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    # D counts files with a token; lines are checked without exploding them.
-    n_docs = lines.where(token_count("line") > 0).select("doc_path").distinct().count()
+    """The ``k`` highest tf-idf words of each file, score = tf * ln(D / df).
+
+    Both counts are staged: the text is read once, and Spark can split the join
+    of plain inputs where a word occurs in very many files."""
+    work = fresh_work_dir(spark, "document-keywords")
+    tokens = tokens_frame(T.corpus_lines(spark, base_dir), case_sensitive=False, keep=("doc_path",))
+    tf = sinks.write_staged_table(R.count_by_key(tokens, ["doc_path", "word"], "tf"), f"{work}/tf")
+    df = sinks.write_staged_table(tf.groupBy("word").agg(F.count(F.lit(1)).alias("df")), f"{work}/df")
+    n_docs = tf.select("doc_path").distinct().count()  # files with a token
     scored = tf.join(df, "word").select(
         "doc_path", "word", (F.col("tf") * F.log(F.lit(float(n_docs)) / F.col("df"))).alias("score"))
     rank = F.row_number().over(Window.partitionBy("doc_path").orderBy(F.col("score").desc(), F.col("word")))

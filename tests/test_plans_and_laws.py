@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loom.plans import cleaning, reports, sales, wordcount
+from loom.plans import baskets, cleaning, reports, sales, wordcount
 from loom.sources import tables as T
 from oracle import assert_same_rows, spark_rows
 
@@ -143,3 +143,24 @@ def test_latest_by_picks_the_greatest_order_tuple(spark):
         assert got == {k: t[4] for k, t in want.items()}
 
     check()
+
+
+def test_basket_and_keyword_queries_work_on_staged_tables(spark, sf001):
+    for query, table in ((baskets.product_pairs_in_orders, "order_details"), (wordcount.document_keywords, "corpus_lines")):
+        files = query(spark, sf001).inputFiles()
+        assert files and not any(table in f for f in files)
+
+
+def test_duplicate_lines_are_shuffled_once(spark, sf001):
+    assert plan_text(cleaning.duplicate_order_lines(spark, sf001)).count("Exchange") == 1
+
+
+def test_revenue_ranks_run_over_many_ranges(spark, sf001):
+    rows = reports.product_rank_in_subcategory(spark, sf001).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["subcategory_id"], []).append(r)
+    for group in groups.values():
+        group.sort(key=lambda r: (-r["total_amount"], r["product_id"]))
+        assert [r["rank"] for r in group] == list(range(1, len(group) + 1))
+        assert abs(sum(r["share"] for r in group) - 1) < 1e-9
