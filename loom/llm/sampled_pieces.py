@@ -275,11 +275,9 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, id
     @F.pandas_udf(f"array<struct<{', '.join(x.strip().replace(' ', ': ', 1) for x in SAMPLE.split(','))}>>")
     def segment(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, keys in batches:
-            out = []
-            for chunk in chunks(texts, 500_000):
-                out += sample_segmentations(shared.value, chunk.fillna("").tolist(),
-                                            keys[chunk.index].to_numpy().astype(np.uint64), samples)
-            yield pd.Series(out)
+            for chunk in chunks(texts, 500_000):  # each is given out at once, so that no batch gathers
+                yield pd.Series(sample_segmentations(shared.value, chunk.fillna("").tolist(),
+                                                     keys[chunk.index].to_numpy().astype(np.uint64), samples))
 
     new = [x.split()[0] for x in SAMPLE.split(",")]
     return docs.withColumn("_s", F.explode(segment(F.col(text_col), F.xxhash64(F.lit(seed), F.col(id_col))))) \
