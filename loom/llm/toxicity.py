@@ -211,17 +211,19 @@ def number_words(texts: list[str]) -> tuple[np.ndarray, list[np.ndarray]]:
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", id_col: str = "doc_id", text_col: str = "text",
         rows_per_class: int = 1500, seed: int = 0) -> Network | float:
-    """Train on at most ``rows_per_class`` labelled documents of each class, the
-    shortest ones with a word, since labels hold for whole texts.
+    """Train on at most ``rows_per_class`` labelled documents of each class, chosen
+    by a hash of the id, so that they are as long and varied as the class itself.
 
     Labels other than 0 and 1 are left out.  Without documents of both classes
     the result is a constant score: 1 if all labels are 1, else 0."""
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label).alias("y"))
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("t")) \
-        .where(F.length(F.trim("t")) > 0).join(known, "_id")
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("t")).where(F.length(F.trim("t")) > 0)
     texts, y = [], []
     for value in (0, 1):
-        own = rows.where(F.col("y") == value).orderBy(F.length("t"), "_id").limit(rows_per_class).collect()
+        # Chosen by ids alone, so that no text is shuffled.
+        chosen = rows.select("_id").join(known.where(F.col("y") == value), "_id", "left_semi").distinct() \
+            .orderBy(F.xxhash64("_id"), "_id").limit(rows_per_class)
+        own = rows.join(F.broadcast(chosen), "_id").orderBy(F.xxhash64("_id"), "_id", "t").limit(rows_per_class).collect()
         texts += [r["t"] for r in own]
         y += [float(value)] * len(own)
     if len(set(y)) < 2:

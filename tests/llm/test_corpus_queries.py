@@ -200,3 +200,20 @@ def test_toxicity_on_unseen_documents(spark, odd_docs, no_docs):
     assert all(0 <= r["s"] <= 1 for r in odd_docs.select(toxicity.score(model, odd_docs).alias("s")).collect())
     assert no_docs.select(toxicity.score(model, no_docs)).count() == 0
     assert toxicity.fit(no_docs, docs.select("doc_id", "toxic")) == 0.0
+
+
+def test_toxicity_of_long_documents_after_many_short_ones(spark):
+    # Made-up texts: most clean ones are a single word, all marked ones are long.
+    rng = np.random.default_rng(3)
+    usual = [f"{a}{b}" for a in "bdfgklm" for b in ("ana", "oro", "ilu", "eke")]
+    rows = []
+    for i in range(1500):
+        toxic, short = i % 5 == 0, i % 5 > 2
+        words = list(rng.choice(usual, 1 if short else rng.integers(30, 60)))
+        if toxic:
+            words[rng.integers(len(words))] = "grobat"
+        rows.append((i, " ".join(words), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.drop("toxic"), docs.where("doc_id < 1200").select("doc_id", "toxic"), rows_per_class=240)
+    unseen = docs.where("doc_id >= 1200 and length(text) > 10").select("toxic", toxicity.score(model, docs).alias("s")).collect()
+    assert np.mean([(r["s"] >= 0.7) == r["toxic"] for r in unseen]) > 0.95
