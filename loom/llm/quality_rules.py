@@ -6,6 +6,8 @@ with those of its language by Jensen-Shannon distance, next to plain counts.
 
 from __future__ import annotations
 
+from math import log2, sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -98,6 +100,13 @@ def language_references(measured: DataFrame, lang_col: str = "lang") -> dict[str
     return {r[lang_col]: {c: share(r[c]) for c in ("characters", "common_words")} for r in rows}
 
 
+def distance_without_common_words(reference: list[float]) -> float:
+    """``divergence`` of a text without any common word from a reference of ``common_words``."""
+    rest = reference[-1]
+    other = rest * log2(2 * rest / (1 + rest)) if rest else 0.0
+    return sqrt(max(1 - rest + log2(2 / (1 + rest)) + other, 0.0) / 2)
+
+
 def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Add the counts that the rules use, replacing columns of these names:
     ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
@@ -110,12 +119,14 @@ def measure(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
 
 
 def apply_rules(measured: DataFrame, references: dict, lang_col: str = "lang", min_words: int = 50,
-                max_repeat_percent: int = 50, max_characters: float = 0.25, max_common_words: float = 0.5) -> DataFrame:
+                max_repeat_percent: int = 50, max_characters: float = 0.25, max_word_share: float = 0.8) -> DataFrame:
     """Add ``base_failed`` (too short or too repetitive), ``character_distance``,
     ``word_distance`` and ``kept`` to measured documents.
 
-    Distances count only from ``min_words`` words on and for languages with a
-    reference; other documents are judged by the plain counts alone."""
+    A text may be at most ``max_word_share`` as far from its language's common
+    words as one that has none of them.  Distances count only from ``min_words``
+    words on and for languages with a reference; other documents are judged by
+    the plain counts alone."""
 
     def reference(name: str) -> Column:
         out = F.lit(None).cast("array<double>")
@@ -124,10 +135,15 @@ def apply_rules(measured: DataFrame, references: dict, lang_col: str = "lang", m
                 out = F.when(F.col(lang_col) == lang, F.array(*map(F.lit, by[name]))).otherwise(out)
         return out
 
+    most_words = F.lit(None).cast("double")
+    for lang, by in references.items():
+        if by["common_words"]:
+            limit = max_word_share * distance_without_common_words(by["common_words"])
+            most_words = F.when(F.col(lang_col) == lang, limit).otherwise(most_words)
     near = lambda c, most: F.coalesce(F.col(c) <= most, F.lit(True)) | (F.col("n_words") < min_words)
     return measured.withColumns({
         "base_failed": (F.col("n_words") < min_words)
         | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")),
         "character_distance": divergence(F.col("characters"), reference("characters")),
         "word_distance": divergence(F.col("common_words"), reference("common_words"))}).withColumn(
-        "kept", ~F.col("base_failed") & near("character_distance", max_characters) & near("word_distance", max_common_words))
+        "kept", ~F.col("base_failed") & near("character_distance", max_characters) & near("word_distance", most_words))
