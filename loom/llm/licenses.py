@@ -1,8 +1,8 @@
 """License scan by ordered signature rules, in SQL functions only.
 
 Every rule is a regular expression over a text's words with a key word, a
-priority and a confidence.  Texts without a license word skip all rules, and a
-rule runs only where its key word occurs.  Rules apply from the most to the
+priority and a confidence.  Texts without any key word skip all rules, and a rule
+runs only where its own key word occurs.  Rules apply from the most to the
 least specific; the words a rule has claimed are masked, so a detection whose
 interval lies in an earlier one is suppressed.
 """
@@ -15,9 +15,6 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Words that every text with a license notice has at least one of.
-LICENSE_WORDS = ["license", "licence", "licensed", "licenced", "copyright", "copyleft", "gpl", "lgpl", "agpl", "cc0",
-                 "public domain", "warranty", "all rights reserved", "cc by", "unlicense"]
 # label: key word, names (words; ?: optional), versions
 FAMILIES = {
     "agpl": ("affero", ["gnu? affero general public", "affero gpl"], ["3", "1"]),
@@ -123,7 +120,7 @@ def detect(spaced: Column) -> Column:
             masked.alias("text"), F.array_union(state["labels"], F.array(rule["label"])).alias("labels"),
             F.greatest(state["score"], rule["confidence"]).alias("score"))).otherwise(state)
 
-    gate = spaced.rlike("|".join(_text(w) for w in LICENSE_WORDS))
+    gate = spaced.rlike("|".join(sorted({r["key"] for r in signature_rules()})))
     none = F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     found = F.aggregate(F.filter(rules, lambda r: F.contains(spaced, r["key"])), start, apply,
                         lambda s: F.struct(F.array_sort(s["labels"]).alias("labels"), s["score"].alias("score")))
