@@ -29,9 +29,16 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    copies = near_duplicates.near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near duplicates, the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may be null or repeat."""
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(rows, id_col="_row").select("_row", "component_id") \
+        .join(rows.select("_row", "doc_id"), "_row")
+    groups = staged(groups, "numbered-groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("f"))
+    copies = groups.join(first.select(F.col("f._row").alias("_row")), "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from loom.llm import line_dedup, near_duplicates, quality_classifier, queries, sampled_pieces, toxicity
 from loom.llm.texts import held_out, read
 
@@ -105,6 +106,15 @@ def test_near_duplicates_of_odd_documents(spark, odd_docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    # Made-up rows: a repeated row, rows without an id, and an id with a copied and a unique text.
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(40)) for x in "abcd")
+    rows = [(5, a), (3, a), (3, a), (None, a), (None, b), (None, b), (7, a), (7, c), (8, d), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.without_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(3, a), (None, b), (7, c), (8, d), (9, None)])
+
+
 def test_similarity_estimate():
     rng = np.random.default_rng(0)
     for share in (0.3, 0.6, 0.9):
