@@ -8,8 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loom.llm import (decontaminate, licenses, line_dedup, near_duplicates, quality_classifier, quality_rules,
-                      sampled_pieces, secrets, toxicity, url_filter)
+from loom.llm import (centroid_clusters, decontaminate, licenses, line_dedup, near_duplicates, packing,
+                      quality_classifier, quality_rules, ranked_search, sampled_pieces, secrets, toxicity, url_filter)
 from loom.llm.texts import held_out, read, staged
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -21,6 +21,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def token_file() -> str:
+    """The word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of each document occurs in benchmark items, and in which."""
     found = decontaminate.find_contamination(read(spark, base_dir, "documents").select("doc_id", "text"),
@@ -108,3 +113,24 @@ def document_toxicity(spark: SparkSession, base_dir: str, threshold: float = 0.7
     model = toxicity.fit(docs, labels.where(~held_out("doc_id", 3, 1)))
     return docs.select("doc_id", held_out("doc_id", 3, 1).alias("held_out"), toxicity.score(model, docs).alias("score")) \
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def clustered_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of each embedding, with the spread of its cluster and a
+    checksum of its centroid."""
+    found = centroid_clusters.cluster_vectors(read(spark, base_dir, "embeddings").select("vec_id", "embedding"))
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def documents_for_benchmark_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search.search(read(spark, base_dir, "documents").select("doc_id", "text"),
+                                read(spark, base_dir, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a
+    checksum of its token ids."""
+    packed = packing.pack(read(spark, base_dir, "documents").select("doc_id", "text"), token_file())
+    return packed.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
