@@ -193,9 +193,10 @@ def merge_latest(target: DataFrame, source: DataFrame) -> DataFrame:
     return R.latest_by(both, "sales_order_detail_id", ["modified_date", "_from_target", "rowguid"], cols)
 
 
-def upsert_order_details(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+def upsert_order_details(spark: SparkSession, base_dir: str, target_dir: str | None = None,
+                         quarantine_dir: str | None = None) -> DataFrame:
     """Merge the ok delivered sales lines into the current order-line table and
-    return it; non-ok lines go to the quarantine.
+    return it; non-ok lines go to the quarantine table in ``quarantine_dir``.
 
     Every run writes a new version of the table to a folder of its own in
     ``target_dir``.  The last finished one is the table, so a stopped run
@@ -208,7 +209,7 @@ def upsert_order_details(spark: SparkSession, base_dir: str, target_dir: str | N
     else:
         current, last = latest_order_details_frame(T.order_details(spark, base_dir)), 0
     validated = validated_frame(T.landing_lines(spark, base_dir).where(F.col("feed") == D.SALES_FEED))
-    quarantine_lines(validated, f"{work}/quarantine")
+    quarantine_lines(validated, quarantine_dir or f"{work}/quarantine")
     source = D.parse_sales_lines(validated.where(F.col("status") == D.STATUS_OK)).drop("file_name", "line_no")
     merged = merge_latest(current, source)
     return sinks.write_staged_table(merged, f"{target}/version-{last + 1:08d}-{uuid.uuid4().hex[:8]}",

@@ -16,6 +16,7 @@ PRODUCT_SUBCATEGORIES = "product_subcategories"
 LANDING_LINES = "landing_lines"
 CORPUS_LINES = "corpus_lines"
 SKIP_PATTERNS = "skip_patterns"
+STREAM_FOLDERS = "stream_folders"
 
 # The twelve columns of a sales order line, in source order.
 ORDER_DETAIL_COLUMNS = [

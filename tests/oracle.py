@@ -9,7 +9,7 @@ from datetime import date, datetime, timezone
 import duckdb
 
 TABLES = ["order_details", "products", "product_subcategories", "landing_lines",
-          "corpus_lines", "skip_patterns"]
+          "corpus_lines", "skip_patterns", "stream_folders"]
 
 
 def data_root() -> str:
