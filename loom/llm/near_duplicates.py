@@ -17,8 +17,9 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
-from loom.llm.texts import blank_separated_words, staged
+from loom.llm.texts import blank_separated_words, discard, staged
 from loom.operators.baskets import connected_components
 
 BASE = 1.09  # a register fits one byte
@@ -110,12 +111,21 @@ def sketch(shingle: int) -> Column:
     return of
 
 
-def _bands(raw: bytes) -> list[dict]:
-    """One key for each band, with a bit of every register for quick comparison."""
-    bits = np.packbits(np.frombuffer(raw, dtype=np.uint8) * np.uint8(157) >> 4 & 1)
-    bits = np.frombuffer(bits.tobytes() + bytes(-len(bits) % 8), dtype=np.int64).tolist()
-    return [{"key": xxhash.xxh3_64_intdigest(raw[i * ROWS:(i + 1) * ROWS], seed=i) - 2**63, "bits": bits}
-            for i in range(BANDS)]
+@F.pandas_udf(ArrayType(LongType()))
+def _bands(values: pd.Series) -> pd.Series:
+    """One key for each band of registers."""
+    return values.map(lambda raw: [xxhash.xxh3_64_intdigest(raw[i * ROWS:(i + 1) * ROWS], seed=i) - 2**63
+                                   for i in range(BANDS)])
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _bits(values: pd.Series) -> pd.Series:
+    """A bit of every register, for quick comparison."""
+    def of(raw: bytes) -> np.ndarray:
+        bits = np.packbits(np.frombuffer(raw, dtype=np.uint8) * np.uint8(157) >> 4 & 1)
+        return np.frombuffer(bits.tobytes() + bytes(-len(bits) % 8), dtype=np.int64)
+
+    return values.map(of)
 
 
 def _likely(threshold: float) -> Column:
@@ -164,8 +174,10 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle:
     likely = pairs.join(side("a"), "a").join(side("b"), "b") \
         .where(_likely(percent / 100)("ra", "rb", "na", "nb")).select("a", "b")
     likely = staged(likely, "likely-pairs")
-    return staged(likely.join(text("b"), "b").join(text("a"), "a")
-                  .where(_similar(shingle, percent)("ta", "tb")).select("a", "b"), "similar-pairs")
+    similar = staged(likely.join(text("b"), "b").join(text("a"), "a")
+                     .where(_similar(shingle, percent)("ta", "tb")).select("a", "b"), "similar-pairs")
+    discard(likely)
+    return similar
 
 
 def _own_shingles(ids: DataFrame, texts: DataFrame, shingle: int) -> DataFrame:
@@ -216,44 +228,44 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
         F.first("parity").alias("parity")), "classes")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
 
-    @F.pandas_udf("array<struct<key: long, bits: array<long>>>")
-    def bands(values: pd.Series) -> pd.Series:
-        return values.map(_bands)
-
-    members = classes.select("rep", F.explode(bands("registers")).alias("b")).select("rep", "b.key", "b.bits")
+    members = classes.select("rep", F.explode(_bands("registers")).alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    members = staged(members.join(sizes, "key"), "buckets")
-    weights = members.groupBy("rep").agg(F.sum("n").alias("weight"))
-    members = members.join(weights, "rep").select("key", "rep", "bits", "weight")
+    buckets = staged(members.join(sizes, "key"), "buckets")
+    weights = buckets.groupBy("rep").agg(F.sum("n").alias("weight"))
+    members = buckets.join(weights, "rep").select("key", "rep", "weight")
     centres = members.groupBy("key").agg(F.max(F.struct("weight", "rep")).alias("c")).select("key", "c.rep")
     star = members.select("key", F.col("rep").alias("b")).join(centres.withColumnRenamed("rep", "a"), "key") \
         .where("a != b").select("a", "b").distinct()
     links = _confirmed(star, classes, texts, shingle, percent)
 
+    # Buckets whose documents are all in one group by now are done.
     groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "rep")
-    members = staged(members.join(groups, "rep", "left").withColumn("group", F.coalesce("component", "rep"))
-                     .select("key", "rep", "bits", "weight", "group"), "grouped-buckets")
-    mixed = members.groupBy("key").agg(F.max(F.struct("weight", "rep", "group")).alias("c"), F.min("group").alias("x"),
-                                       F.max("group").alias("y")).where("x != y").select("key", F.col("c.group").alias("main"))
-    members = members.join(mixed, "key")
-    members = members.join(_own_shingles(members.select("rep").distinct(), texts, shingle), "rep", "left") \
-        .join(classes.select("rep", "n_shingles", "parity"), "rep") \
-        .withColumn("common", F.col("n_shingles") - F.coalesce("own", F.lit(0))) \
-        .withColumn("shared", F.array(*[F.col("parity")[i].bitwiseXOR(F.coalesce(F.col("own_parity")[i], F.lit(0)))
-                                        for i in range(WORDS)]))
-    members = staged(members.drop("own", "own_parity", "parity"), "mixed-buckets")
-    purest = members.groupBy("key").agg(F.max(F.struct(F.col("common") / F.col("n_shingles"), "rep", "group")).alias("c")) \
+    grouped = buckets.join(groups, "rep", "left").select("key", "rep", F.coalesce("component", "rep").alias("group"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
+    open_buckets = staged(grouped.join(mixed, "key"), "open-buckets")
+    discard(buckets)
+    open_reps = open_buckets.select("rep").distinct()
+    facts = staged(open_reps.join(_own_shingles(open_reps, texts, shingle), "rep", "left")
+                   .join(classes.select("rep", "n_shingles", "parity", _bits("registers").alias("bits")), "rep")
+                   .select("rep", "bits", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"),
+                           F.array(*[F.col("parity")[i].bitwiseXOR(F.coalesce(F.col("own_parity")[i], F.lit(0)))
+                                     for i in range(WORDS)]).alias("shared")), "open-documents")
+    purity = facts.select("rep", (F.col("common") / F.col("n_shingles")).alias("purity"))
+    purest = open_buckets.join(purity, "rep").groupBy("key").agg(F.max(F.struct("purity", "rep", "group")).alias("c")) \
         .select("key", F.col("c.rep").alias("centre"), F.col("c.group").alias("centre_group"))
-    members = members.drop("main").join(purest, "key")
-    star = members.where("group != centre_group") \
+    centred = staged(open_buckets.join(purest, "key"), "centred-buckets")
+    discard(open_buckets)
+    star = centred.where("group != centre_group") \
         .select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
     links = links.unionByName(_confirmed(star, classes, texts, shingle, percent))
     groups = connected_components(links, "a", "b")
-    members = members.drop("group").join(groups, F.col("rep") == F.col("vertex"), "left") \
+    members = centred.select("key", "rep", "centre").join(groups, F.col("rep") == F.col("vertex"), "left") \
         .withColumn("group", F.coalesce("component", "rep")).drop("vertex", "component") \
         .join(groups, F.col("centre") == F.col("vertex"), "left").withColumn("main", F.coalesce("component", "centre"))
-    members = staged(members.select("key", "rep", "bits", "n_shingles", "common", "shared", "group", "main"),
-                     "regrouped-buckets")
+    split = members.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
+    members = staged(members.join(split, "key").join(facts, "rep").select(
+        "key", "rep", "bits", "n_shingles", "common", "shared", "group", "main"), "regrouped-buckets")
+    discard(centred, facts)
     one, other = members.where("group != main").alias("one"), members.alias("other")
     apart = sum(F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("other.bits")[i])) for i in range(-(-BANDS * ROWS // 64)))
     unequal = BANDS * ROWS * (1 - percent / 100) / 2
@@ -264,6 +276,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
                     & (apart <= unequal + 4 * unequal ** 0.5)) \
         .select(F.least("one.rep", "other.rep").alias("a"), F.greatest("one.rep", "other.rep").alias("b")).distinct()
     links = links.unionByName(_confirmed(rest, classes, texts, shingle, percent))
+    discard(members)
 
     groups = connected_components(links, "a", "b")
     component = classes.select("digest", "rep").join(groups, F.col("rep") == F.col("vertex"), "left") \

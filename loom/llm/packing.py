@@ -11,7 +11,9 @@ and every piece finds its sequence by its rank within its length class.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +27,9 @@ from tokenizers import Tokenizer
 from loom.llm.texts import staged
 from loom.operators.relational import checked_broadcast
 
+# Marks, apostrophes aside, between letters, digits or the ends of a word.
+_EDGE = re.compile(rb"(?<=[a-z0-9])[!-&(-/:-@\[-`{-~]+(?=[a-z0-9]|$)")
+
 FINE, COARSE = 4, 16  # steps between length classes, below a quarter of a sequence and above
 
 
@@ -163,24 +168,48 @@ class Places:
 
 
 class WordTokens:
-    """Token ids of texts, as bytes of little-endian 32-bit numbers, with a
-    memory of words.  Right for tokenizers whose tokens never span white space."""
+    """Token ids of texts, as bytes of little-endian 32-bit numbers, with a memory
+    of words.
 
-    def __init__(self, definition: str, memory: int = 500_000):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, bytes] = {}
-        self.memory = memory
+    For tokenizers that ignore case and white space and keep letters and marks
+    apart: a word is known by its lower-cased parts, so new ones are rare."""
 
-    def encode(self, text: str | None) -> bytes:
-        words = (text or "").encode().split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > self.memory:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+    def __init__(self, definition: str, memory: int = 400_000):
+        self.tokenizer, self.memory = Tokenizer.from_str(definition), memory
+        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+        if self.whole("Ab, cd\n3 e") != b"".join(map(self.whole, ("ab", ",", "cd", "3", "e"))):
+            raise ValueError("the tokenizer depends on case or white space; packing needs one that does not")
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def learn(self, parts: list[bytes]) -> None:
+        for at in range(0, len(parts), 20_000):
+            new = parts[at:at + 20_000]
+            found = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
+            raw = np.array(found.ids, dtype="<u4").tobytes()
+            end = 4 * np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(new)))
+            self.known.update((w, raw[a:b]) for w, a, b in zip(new, [0, *end.tolist()], end.tolist()))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        lowered = [(t or "").encode().lower() for t in texts]
+        special = [any(s in t for s in self.special) for t in lowered]
+        words = [[] if own else t.split() for t, own in zip(lowered, special)]
+        if len(self.known) > self.memory:
+            self.known.clear()
+        new = set().union(*words).difference(self.known)
+        marked = {w: _EDGE.sub(rb" \g<0> ", w).split() for w in new if not w.isalnum()}
+        self.learn(list(new.difference(marked).union(*marked.values()).difference(self.known)))
+        get = self.known.__getitem__
+        self.known.update([(w, b"".join(map(get, parts))) for w, parts in marked.items() if len(parts) > 1])
+        return [self.whole(t) if own else b"".join(map(get, w)) for t, own, w in zip(texts, special, words)]
+
+
+@lru_cache(maxsize=1)
+def word_tokens(definition: str) -> WordTokens:
+    """Kept by a Python worker from one task to the next."""
+    return WordTokens(definition)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, id_col: str,
@@ -189,25 +218,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     their length class ``size`` and their number ``place`` in it within the task ``part``."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-    ids = lambda text: Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    if ids("one, two\n3 Four") != ids("one,") + ids("two") + ids("3") + ids("Four"):
-        raise ValueError(f"tokens of {tokenizer_file} depend on white space; this packing needs those of single words")
+    word_tokens(definition)  # fails here if the tokenizer is of another kind
     columns = StructType([StructField("id", docs.schema[id_col].dataType), StructField("start", LongType()),
                           StructField("length", LongType()), StructField("doc_tokens", LongType()),
                           StructField("ids", BinaryType()), StructField("part", IntegerType()),
                           StructField("size", LongType()), StructField("place", LongType())])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, part = WordTokens(definition), TaskContext.get().partitionId()
+        tokens, part = word_tokens(definition), TaskContext.get().partitionId()
         end = np.array([end_id], dtype="<u4").tobytes()
         seen = np.zeros(capacity + 1, dtype=np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                rows, texts = [], batch.column("text").slice(at, 500)
-                for d, text in enumerate(texts):
-                    raw = tokens.encode(text.as_py()) + end
-                    rows += [(at + d, i // 4, len(raw) // 4, raw[i:i + 4 * capacity])
-                             for i in range(0, len(raw), 4 * capacity)]
+            for at in range(0, len(batch), 100):
+                rows = []
+                for d, raw in enumerate(tokens.encode(batch.column("text").slice(at, 100).to_pylist()), start=at):
+                    raw += end
+                    rows += [(d, i // 4, len(raw) // 4, raw[i:i + 4 * capacity]) for i in range(0, len(raw), 4 * capacity)]
                 doc, start, total, raw = zip(*rows)
                 length = np.fromiter(map(len, raw), dtype=np.int64) // 4
                 size = length_class(length, capacity)

@@ -88,12 +88,11 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str
     """Learn both classes from all labelled documents.
 
     ``labels`` holds ``id_col`` and a 0/1 ``label``; other values and nulls are
-    left out.  Means and covariances are Spark aggregates, so the driver sees
-    two rows.  With fewer than two documents in a class, every score is the
+    left out.  Statistics, not texts, are joined with the labels.  Means and
+    covariances are Spark aggregates, so the driver sees two rows.  With fewer than two documents in a class, every score is the
     share of good labels (1 when there are none)."""
     known = labels.where(F.col(label).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label).alias("_y"))
-    x = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_t")).join(known, "_id") \
-        .select("_y", statistics_udf("_t").alias("x"))
+    x = docs.select(F.col(id_col).alias("_id"), statistics_udf(F.col(text_col)).alias("x")).join(known, "_id")
     d = range(len(FEATURES))
     pairs = list(combinations_with_replacement(d, 2))
     moments = x.groupBy("_y").agg(

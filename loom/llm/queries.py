@@ -39,7 +39,7 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def documents_without_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents without the passages of 50 words and more that occur earlier in the corpus."""
-    return line_dedup.delete_repeated_runs(read(spark, base_dir, "documents"))
+    return line_dedup.delete_repeated_passages(read(spark, base_dir, "documents"))
 
 
 def secrets_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,9 +58,7 @@ def sampled_encodings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Two sampled segmentations of each document, for subword regularisation,
     and whether decoding gives the text back."""
     docs = read(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = sampled_pieces.encode(docs, piece_model())
-    restored = sampled_pieces.decode(docs, piece_model()) == F.coalesce("text", F.lit(""))
-    return encoded.withColumn("restored", restored).drop("text")
+    return sampled_pieces.encode(docs, piece_model()).drop("text")
 
 
 def licenses_in_documents(spark: SparkSession, base_dir: str) -> DataFrame:

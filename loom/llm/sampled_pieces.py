@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loom.llm.texts import chunks
 
-SAMPLE = "sample int, n_pieces int, log_prob double, log_inclusion double, pieces array<int>"
+SAMPLE = "sample int, n_pieces int, log_prob double, log_inclusion double, pieces array<int>, restored boolean"
 # Pieces begin with blanks or have none, and line feeds are single bytes, so the
 # lattice of a text is a chain of small ones.
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
@@ -258,12 +258,17 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
     return out
 
 
+def joined(piece_text: list[bytes], ids: np.ndarray) -> str:
+    """The text that piece ids spell, without the blank put before it."""
+    return b"".join(map(piece_text.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+
+
 def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """One row for each document and sampled segmentation: the columns of
     ``docs`` and ``sample`` (from 0), ``n_pieces``, ``log_prob``,
-    ``log_inclusion`` (log of the estimated chance to be among the samples) and
-    ``pieces`` (ids).
+    ``log_inclusion`` (log of the estimated chance to be among the samples),
+    ``pieces`` (ids) and ``restored`` (whether they decode to the text).
 
     A text has fewer rows if it has fewer segmentations; null and empty texts
     have one without pieces.  Noise depends on ``seed`` and the row's id, so a
@@ -275,9 +280,13 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, id
     @F.pandas_udf(f"array<struct<{', '.join(x.strip().replace(' ', ': ', 1) for x in SAMPLE.split(','))}>>")
     def segment(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, keys in batches:
-            for chunk in chunks(texts, 500_000):  # each is given out at once, so that no batch gathers
-                yield pd.Series(sample_segmentations(shared.value, chunk.fillna("").tolist(),
-                                                     keys[chunk.index].to_numpy().astype(np.uint64), samples))
+            for chunk in chunks(texts, 200_000):  # each is given out at once, so that no batch gathers
+                known = chunk.fillna("").tolist()
+                found = sample_segmentations(shared.value, known, keys[chunk.index].to_numpy().astype(np.uint64), samples)
+                for text, rows in zip(known, found):
+                    for row in rows:
+                        row["restored"] = joined(shared.value.text, row["pieces"]) == text
+                yield pd.Series(found)
 
     new = [x.split()[0] for x in SAMPLE.split(",")]
     return docs.withColumn("_s", F.explode(segment(F.col(text_col), F.xxhash64(F.lit(seed), F.col(id_col))))) \
@@ -291,7 +300,6 @@ def decode(docs: DataFrame, model_file: str, pieces_col: str = "pieces") -> Colu
 
     @F.pandas_udf("string")
     def join(ids: pd.Series) -> pd.Series:
-        get = text.value.__getitem__
-        return ids.map(lambda x: "" if x is None else b"".join(map(get, x.tolist())).decode("utf-8", "replace")[1:])
+        return ids.map(lambda x: "" if x is None else joined(text.value, x))
 
     return join(F.col(pieces_col))

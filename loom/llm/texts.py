@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +30,13 @@ def blank_separated_words(text: str | None) -> list[bytes]:
 
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """Identifies a document by its id and its text, so that tables with null or
-    repeated ids can be joined back: rows equal in both are one document."""
-    return F.struct(F.coalesce(F.col(id_col), F.lit(-1)).cast("long").alias("id"),
-                    F.xxhash64(F.col(id_col).isNull(), F.col(text_col)).alias("hash"))
+    repeated ids can be joined back: rows equal in both are one document.  Keys
+    sort by id, null ids first."""
+    return F.struct(F.col(id_col).isNotNull().alias("known"), F.col(id_col).alias("id"),
+                    F.xxhash64(F.col(text_col)).alias("hash"))
+
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # of tables that ``staged`` wrote
 
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
@@ -39,7 +44,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     it back: later steps start from files that outlive any executor."""
     path = fresh_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[out] = path
+    return out
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``staged`` returned, once everything that
+    reads them has been written."""
+    for df in tables:
+        path = df.sparkSession._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(df))
+        path.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def held_out(id_col: str, folds: int, fold: int) -> Column:

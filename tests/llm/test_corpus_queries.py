@@ -2,6 +2,8 @@
 exact round trips and held-out accuracy."""
 
 import os
+import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,43 +15,58 @@ from loom.llm import line_dedup, near_duplicates, quality_classifier, queries, s
 from loom.llm.texts import held_out, read
 
 
-def runs_of(text, least):
-    """All runs of whole lines with at least ``least`` words, as (lines, first, last)."""
-    lines = text.split("\n")
-    count = [len(x.encode().split()) for x in lines]
-    for a in range(len(lines)):
-        total = 0
-        for b in range(a, len(lines)):
-            total += count[b]
-            if total >= least:
-                yield tuple(lines[a:b + 1]), a, b
+def without_repeats(docs, length):
+    """Texts without the words of every passage of ``length`` words that occurs
+    earlier, and how many those are; ``docs`` is in order."""
+    first, out = {}, {}
+    for doc, text in docs:
+        words, gone = text.encode().split(), set()
+        for i in range(len(words) - length + 1):
+            d, at = first.setdefault(tuple(words[i:i + length]), (doc, i))
+            gone |= set(range(max(i, at + length) if d == doc else i, i + length)) if (d, at) != (doc, i) else set()
+        lead, *parts = re.findall(rb"^\s*|\S+\s*", text.encode())
+        out[doc] = ((lead + b"".join(x for i, x in enumerate(parts) if i not in gone)).decode(), len(gone))
+    return out
+
+
+def removed(df):
+    return {r["doc_id"]: (r["text"], r["n_removed_words"]) for r in df.collect()}
 
 
 def test_repeated_passages(spark, sf001):
-    docs = sorted((r["doc_id"], r["text"]) for r in read(spark, sf001, "documents").where("length(text) < 6000").collect())
-    seen, expected = {}, {}
-    for doc, text in docs:
-        gone = set()
-        for lines, a, b in runs_of(text, 50):
-            first = seen.setdefault(lines, (doc, b))
-            if first[0] != doc:
-                gone |= set(range(a, b + 1))
-            elif first[1] < b:
-                gone |= set(range(max(a, first[1] + 1), b + 1))
-        expected[doc] = "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone)
-    got = line_dedup.delete_repeated_runs(read(spark, sf001, "documents").where("length(text) < 6000"))
-    got = {r["doc_id"]: r["text"] for r in got.collect()}
-    assert got == expected
-    assert sum(expected[d] != t for d, t in docs) > 5
+    some = read(spark, sf001, "documents").where("length(text) < 6000")
+    docs = sorted((r["doc_id"], r["text"]) for r in some.collect())
+    expected = without_repeats(docs, 50)
+    assert removed(line_dedup.delete_repeated_passages(some)) == expected
+    assert sum(n > 0 for _, n in expected.values()) > 5
+
+
+def test_passages_within_lines_and_overlapping_copies(spark):
+    # Texts of few different words, with one passage in the middle of many of them.
+    rng = np.random.default_rng(8)
+    say = lambda n, words=300: " ".join(f"w{i}" + ("\n" if i % 17 == 0 else "") for i in rng.integers(0, words, n))
+    shared, short = say(60), say(7)
+    docs = [(f"d{i:03d}", say(rng.integers(0, 40)) + " " + (shared if i % 3 else short) + "  " + say(rng.integers(0, 40)))
+            for i in range(90)]
+    docs += [("e1", "x " * 200), ("e2", "a b " * 60), ("e3", " " + say(300, 2)), ("e4", shared + "\n" + shared), ("e5", "")]
+    frame = spark.createDataFrame(docs, "doc_id string, text string").repartition(4)
+    for length in (8, 50):
+        assert removed(line_dedup.delete_repeated_passages(frame, length)) == without_repeats(docs, length)
+
+
+def test_blank_lines_cost_little():
+    start = time.perf_counter()
+    assert line_dedup.without_words("one\n" + "\n" * 100_000 + "two three", [(1, 2)]) == ("one\n" + "\n" * 100_000 + "three", 1)
+    assert time.perf_counter() - start < 1
 
 
 def test_repeated_passages_of_odd_documents(spark, odd_docs, no_docs):
-    out = line_dedup.delete_repeated_runs(odd_docs, min_words=3)
-    assert out.columns == [*odd_docs.columns, "n_removed_lines"]
+    out = line_dedup.delete_repeated_passages(odd_docs, min_words=4)
+    assert out.columns == [*odd_docs.columns, "n_removed_words"]
     rows = out.collect()
     assert len(rows) == odd_docs.count() and sum(r["text"] is None for r in rows) == 1
     assert Counter(r["text"] for r in rows)["same words here for two rows"] == 2  # a repeated row is one document
-    assert line_dedup.delete_repeated_runs(no_docs).count() == 0
+    assert line_dedup.delete_repeated_passages(no_docs).count() == 0
 
 
 def components(rows, size=5, percent=75):
