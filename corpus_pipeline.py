@@ -24,7 +24,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete passages that occur in an earlier document; all documents stay."""
-    short = line_dedup.delete_repeated_runs(docs, removed_col="_removed").drop("_removed")
+    short = line_dedup.delete_repeated_passages(docs, removed_col=None)
     return short.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else short
 
 
