@@ -29,6 +29,10 @@ from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, Str
 from loom.llm.texts import discard, row_key, staged
 from loom.operators.relational import checked_broadcast
 
+# Largest tables of fingerprints and of documents with ranges that every task gets
+# whole; larger ones are joined by a shuffle.
+MARKS, RUNS = 1_000_000, 300_000
+
 _BASE = 0x9E3779B97F4A7C15
 _WORD = re.compile(rb"\S+")
 
@@ -115,48 +119,62 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_i
     marks = staged(_fingerprint_table(docs, min_words, id_col, text_col), "fingerprints")
     again = marks.groupBy("mark").agg(F.count("*").alias("n"), F.max("repeats").alias("own")).where("n > 1 or own").select("mark")
     again = staged(again, "repeated-fingerprints")
-    near = staged(marks.join(checked_broadcast(again), "mark"), "repeated-stretches")
+    near = staged(marks.join(checked_broadcast(again, MARKS), "mark"), "repeated-stretches")
     discard(marks, again)
 
     place = F.struct("_key", "first")
-    heads = staged(near.groupBy("mark", "digest").agg(F.min(place).alias("head"), F.count("*").alias("n"),
-                                                      F.max("repeats").alias("own")), "first-stretches")
+    heads = staged(near.groupBy("mark", "digest").agg(
+        F.min(place).alias("head"), F.count("*").alias("n"), F.max("repeats").alias("own"),
+        F.min_by("passages", place).alias("passages")), "first-stretches")
     after = lambda head: F.when(F.col("_key") == head["_key"], F.greatest("first", head["first"] + min_words)) \
         .otherwise(F.col("first"))  # of a passage that overlaps its own copy, the first one stays whole
-    equal = near.drop("passages", "repeats").join(checked_broadcast(heads.where("n > 1").select("mark", "digest", "head")),
-                                                  ["mark", "digest"]).where(place != F.col("head")) \
+    equal = near.select("_key", "mark", "digest", "first", "size") \
+        .join(heads.where("n > 1").select("mark", "digest", "head"), ["mark", "digest"]).where(place != F.col("head")) \
         .select("_key", after(F.col("head")).alias("first"), (F.col("first") + F.col("size") - 1 + min_words).alias("end"))
 
     # Stretches around one fingerprint that differ somewhere are compared passage by passage.
     mixed = heads.groupBy("mark").agg(F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 or own").select("mark")
-    differing = heads.join(mixed, "mark").select("mark", "digest", F.col("head._key").alias("_key"), F.col("head.first").alias("first"))
-    single = near.join(checked_broadcast(differing), ["mark", "digest", "_key", "first"]).dropDuplicates(["mark", "_key", "first"]) \
-        .select("_key", "mark", F.col("first").alias("start"), F.posexplode("passages").alias("i", "passage")) \
-        .select("_key", "mark", "passage", (F.col("start") + F.col("i")).alias("first"))
+    mixed = staged(mixed, "differing-fingerprints")
+    single = heads.join(checked_broadcast(mixed, MARKS), "mark") \
+        .select("head", "mark", F.posexplode("passages").alias("i", "passage")) \
+        .select("head._key", "mark", "passage", (F.col("head.first") + F.col("i")).alias("first"))
     single = staged(single, "single-passages")
     kept = staged(single.groupBy("mark", "passage").agg(F.min(place).alias("head"), F.count("*").alias("n"))
                   .where("n > 1").drop("n"), "kept-passages")
-    later = single.join(checked_broadcast(kept), ["mark", "passage"]).where(place != F.col("head")) \
+    later = single.join(kept, ["mark", "passage"]).where(place != F.col("head")) \
         .select("_key", after(F.col("head")).alias("first"), (F.col("first") + min_words).alias("end"))
     runs = equal.unionByName(later).where("first < end").groupBy("_key").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
-    runs = staged(runs, "repeated-passages")
-    discard(near, heads, single, kept)
+
+    @F.pandas_udf("array<struct<first: int, end: int>>")
+    def joined(values: pd.Series) -> pd.Series:
+        return values.map(lambda r: merged([(x["first"], x["end"]) for x in r]))
+
+    runs = staged(runs.select("_key", joined("runs").alias("runs")), "repeated-passages")
+    discard(near, heads, mixed, single, kept)
     return runs
 
 
+def merged(runs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same ranges in order, those that touch or overlap as one."""
+    out: list[tuple[int, int]] = []
+    for first, end in sorted(runs):
+        if out and first <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((first, end))
+    return out
+
+
 def without_words(text: str, runs: list[tuple[int, int]]) -> tuple[str, int]:
-    """The text without some ranges of words and the white space after them, and
-    how many words that were."""
+    """The text without some separate ranges of words, in order, and the white
+    space after them, and how many words that were."""
     raw = text.encode()
     starts = [m.start() for m in _WORD.finditer(raw)] + [len(raw)]
-    kept, at, n = [], 0, 0
-    done = 0  # words up to here are dealt with
-    for first, end in sorted(runs):
-        first = max(first, done)
-        if first < end:
-            kept.append(raw[at:starts[first]])
-            at, done, n = starts[end], end, n + end - first
-    return b"".join(kept + [raw[at:]]).decode(), n
+    kept, at = [], 0
+    for first, end in runs:
+        kept.append(raw[at:starts[first]])
+        at = starts[end]
+    return b"".join(kept + [raw[at:]]).decode(), sum(end - first for first, end in runs)
 
 
 def delete_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text",
@@ -178,7 +196,7 @@ def delete_repeated_passages(docs: DataFrame, min_words: int = 50, id_col: str =
         return pd.DataFrame(rows, columns=["text", "removed"])
 
     rows = docs.select(F.struct("*").alias("_row"), row_key(id_col, text_col).alias("_key"))
-    new = rows.join(checked_broadcast(runs), "_key", "left") \
+    new = rows.join(checked_broadcast(runs, RUNS), "_key", "left") \
         .select("_row", without(F.col(f"_row.{text_col}"), F.col("runs")).alias("_new"))
     out = [F.col("_new.text").alias(c) if c == text_col else F.col("_row")[c].alias(c) for c in docs.columns if c != removed_col]
     return new.select(*out, *([F.col("_new.removed").alias(removed_col)] if removed_col else []))
