@@ -174,9 +174,13 @@ class WordTokens:
     For tokenizers that ignore case and white space and keep letters and marks
     apart: a word is known by its lower-cased parts, so new ones are rare."""
 
-    def __init__(self, definition: str, memory: int = 400_000):
+    def __init__(self, definition: str, memory: int = 1_000_000):
         self.tokenizer, self.memory = Tokenizer.from_str(definition), memory
-        self.special = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        if not added:
+            raise ValueError("the tokenizer has no special token to keep words apart")
+        self.special = [t.content.lower().encode() for t in added.values()]
+        self.mark, self.between = next((i, t.content) for i, t in added.items())
         self.known: dict[bytes, bytes] = {}
         if self.whole("Ab, cd\n3 e") != b"".join(map(self.whole, ("ab", ",", "cd", "3", "e"))):
             raise ValueError("the tokenizer depends on case or white space; packing needs one that does not")
@@ -187,10 +191,10 @@ class WordTokens:
     def learn(self, parts: list[bytes]) -> None:
         for at in range(0, len(parts), 20_000):
             new = parts[at:at + 20_000]
-            found = self.tokenizer.encode([w.decode() for w in new], is_pretokenized=True, add_special_tokens=False)
-            raw = np.array(found.ids, dtype="<u4").tobytes()
-            end = 4 * np.cumsum(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(new)))
-            self.known.update((w, raw[a:b]) for w, a, b in zip(new, [0, *end.tolist()], end.tolist()))
+            joined = self.between.join([w.decode() for w in new] + [""])
+            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+            raw, end = ids.tobytes(), (4 * np.flatnonzero(ids == self.mark)).tolist()
+            self.known.update((w, raw[a:b]) for w, a, b in zip(new, [0, *(e + 4 for e in end)], end))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         lowered = [(t or "").encode().lower() for t in texts]
