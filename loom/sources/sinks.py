@@ -57,14 +57,19 @@ def sink_key_value_text(df: DataFrame, path: str, key: str = "word", value: str
         .write.mode("errorifexists").text(path)
 
 
+def unfinished_marker(path: str) -> str:
+    """The file beside the folder ``path`` that marks it as ours while it is written."""
+    folder, slash, name = path.rstrip("/").rpartition("/")
+    return f"{folder}{slash}_{name}{REPORT_MARKER}"
+
+
 def sink_report_text(lines: DataFrame, path: str, order_by: str | Sequence[str] | None = None,
                      line: str = "line") -> None:
     """Write value-only report lines, replacing ``path`` when it holds an
     earlier report of this library (marked by ``_LOOM_REPORT``) or one that a
     stop left unfinished (marked beside the folder).  Any other existing folder
     is refused, never deleted."""
-    folder, _, name = path.rstrip("/").rpartition("/")
-    begun = f"{folder}/_{name}{REPORT_MARKER}"  # marks the folder as ours while it is written
+    begun = unfinished_marker(path)
     if path_exists(lines, path) and not path_exists(lines, f"{path.rstrip('/')}/{REPORT_MARKER}") \
             and not path_exists(lines, begun):
         raise OutputExistsError(f"refusing to replace {path}: it is not a report written by this library")

@@ -69,3 +69,9 @@ def test_double_text_is_jvm_form(spark):
     df = spark.createDataFrame([(7.0,), (12.25,), (12345678.5,), (0.0001,), (None,)], "d double")
     assert [r[0] for r in df.select(java_double_text("d")).collect()] == ["7.0", "12.25", "1.23456785E7",
                                                                           "1.0E-4", None]
+
+
+@pytest.mark.parametrize("path,marker", [("report", "_report_LOOM_REPORT"), ("out/report/", "out/_report_LOOM_REPORT"),
+                                         ("/out/report", "/out/_report_LOOM_REPORT"), ("/report", "/_report_LOOM_REPORT")])
+def test_marker_lies_beside_the_report(path, marker):
+    assert sinks.unfinished_marker(path) == marker
