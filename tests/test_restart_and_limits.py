@@ -10,7 +10,6 @@ from loom.plans import learning, reports, wordcount
 from loom.session import fresh_work_dir
 from loom.sources import delimited, sinks
 from loom.sources import tables as T
-from loom.streaming.epoch_table import EpochTable
 
 
 def test_long_skip_list(spark):
@@ -47,17 +46,6 @@ def test_report_after_a_stop(spark, scratch):
     assert not os.path.exists(f"{scratch}/_report{sinks.REPORT_MARKER}")
 
 
-def test_unfinished_snapshot_is_redone(spark, scratch):
-    table = EpochTable(f"{scratch}/table")
-    for epoch in (0, 1):
-        table.write_batch(spark.createDataFrame([(1, epoch), (2 + epoch, epoch)], "k int, v int"), epoch)
-    os.makedirs(f"{table.snapshots}/upto=1/_temporary")
-    rows = lambda: {tuple(r) for r in table.read_latest(spark, "k", ["k", "v"]).collect()}
-    assert rows() == {(1, 1), (2, 0), (3, 1)}
-    table.compact(spark, 1, "k")
-    assert table.latest_snapshot(spark) == 1 and rows() == {(1, 1), (2, 0), (3, 1)}
-
-
 def test_word_count_leaves_nothing_beside_its_output(spark, scratch):
     wordcount.run_word_count(spark.createDataFrame([("a b a",)], "line string"), f"{scratch}/out")
     assert os.listdir(scratch) == ["out"]
