@@ -8,10 +8,13 @@ either item), so pairs are only formed among frequent items of a basket.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loom.session import checkpoint_root
+from loom.session import checkpoint_root, fresh_work_dir
+from loom.sources.sinks import write_staged_table
 
 
 def frequent_items(items: DataFrame, basket: str, item: str, min_baskets: int) -> DataFrame:
@@ -37,19 +40,34 @@ def pair_counts(items: DataFrame, basket: str = "sales_order_id", item: str = "p
 def frequent_itemsets(items: DataFrame, basket: str, item: str, min_support: float,
                       max_size: int) -> DataFrame:
     """Item sets of 1 to ``max_size`` items contained in at least
-    ``min_support`` of the baskets, mined with Spark's distributed FP-growth.
-    Returns ``(items, n_orders, support)`` with ``items`` ascending."""
-    from pyspark.ml.fpm import FPGrowth
-
-    baskets = items.groupBy(basket).agg(F.collect_set(item).alias("items"))
-    n_baskets = baskets.count()
-    if n_baskets == 0:
-        return items.sparkSession.createDataFrame([], "items array<bigint>, n_orders bigint, support double")
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.where(F.size("items") <= max_size)
-    return sets.select(F.array_sort(F.col("items").cast("array<bigint>")).alias("items"),
-                       F.col("freq").cast("bigint").alias("n_orders"),
-                       (F.col("freq") / F.lit(float(n_baskets))).alias("support"))
+    ``min_support`` of the baskets: ``(items, n_orders, support)`` with
+    ``items`` ascending.  ``items`` must hold each (basket, item) once; a null
+    item is in no set, but its basket counts.
+
+    Sets grow by one item a level.  Two frequent sets of a basket that differ
+    in their last item alone make a longer one, so a basket only ever holds
+    sets whose parts are frequent, and none above ``max_size`` is formed."""
+    work = fresh_work_dir(items.sparkSession, "frequent-sets")
+    n_baskets = items.select(basket).distinct().count()
+    held = items.where(F.col(item).isNotNull()) \
+        .select(F.col(basket).alias("basket"), F.array(F.col(item).cast("bigint")).alias("items"))
+    levels = []
+    for size in range(1, max_size + 1):
+        if size < max_size:  # read again for the next level
+            held = write_staged_table(held, f"{work}/held-{size}")
+        counts = held.groupBy("items").agg(F.count(F.lit(1)).alias("n_orders"))
+        frequent = write_staged_table(counts.where(F.col("n_orders") >= min_support * n_baskets), f"{work}/sets-{size}")
+        levels.append(frequent)
+        if frequent.isEmpty():
+            break
+        known = held.join(frequent, "items", "left_semi") \
+            .select("basket", F.slice("items", 1, size - 1).alias("stem"), F.element_at("items", -1).alias("last"))
+        one, other = known.alias("one"), known.alias("other")
+        held = one.join(other, F.col("one.basket").eqNullSafe(F.col("other.basket"))
+                        & (F.col("one.stem") == F.col("other.stem")) & (F.col("one.last") < F.col("other.last"))) \
+            .select("one.basket", F.concat("one.stem", F.array("one.last", "other.last")).alias("items"))
+    return reduce(DataFrame.unionByName, levels) \
+        .select("items", "n_orders", (F.col("n_orders") / F.lit(float(n_baskets))).alias("support"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -267,19 +267,27 @@ def approx_distinct_words(spark: SparkSession, base_dir: str, lg_k: int = 14) ->
     return per_doc.unionByName(total)
 
 
-def approx_top_words(spark: SparkSession, base_dir: str, k: int = 50, max_items_tracked: int = 100_000) -> DataFrame:
-    """The most frequent case-insensitive tokens from a frequent-items sketch
-    (bounded memory per task, merged across tasks) in one pass that also counts
-    all tokens N.  A sketch estimate never undercounts and overcounts by at most
+def approx_top_words(spark: SparkSession, base_dir: str, k: int = 50, max_items_tracked: int = 100_000,
+                     fan_in: int = 64) -> DataFrame:
+    """The most frequent case-insensitive tokens from frequent-items sketches
+    (bounded memory per task) in one pass that also counts all tokens N.
+    Sketches of input tasks merge in three steps, so that with up to
+    ``fan_in`` squared input tasks no task merges more than ``fan_in``.
+
+    A sketch estimate never undercounts and overcounts by at most
     3.5 N / ``max_items_tracked``; only words whose estimate exceeds N/1000 by
     more than that bound are returned, so each returned word truly holds at
     least a thousandth of the tokens."""
     tokens = tokens_frame(T.corpus_lines(spark, base_dir).select("line"), case_sensitive=False)
-    summary = tokens.agg(
-        F.call_function("approx_top_k", F.col("word"), F.lit(k), F.lit(max_items_tracked)).alias("top"),
+    tracked = F.lit(max_items_tracked)
+    merged = tokens.groupBy((F.spark_partition_id() % fan_in**2).alias("part")).agg(
+        F.call_function("approx_top_k_accumulate", "word", tracked).alias("sketch"),
         F.count(F.lit(1)).alias("n_tokens"))
+    merge = [F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
+             F.sum("n_tokens").alias("n_tokens")]
+    merged = merged.groupBy((F.col("part") % fan_in).alias("part")).agg(*merge).groupBy().agg(*merge)
     slack = 3.5 / max_items_tracked
-    items = summary.select(F.explode("top").alias("t"), "n_tokens")
+    items = merged.select(F.explode(F.call_function("approx_top_k_estimate", "sketch", F.lit(k))).alias("t"), "n_tokens")
     return items.where(F.col("t.count") >= F.col("n_tokens") * F.lit(0.001 + slack)) \
         .select(F.col("t.item").alias("word"), F.col("t.count").cast("bigint").alias("approx_n"))
 

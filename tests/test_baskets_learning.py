@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from loom.operators.baskets import frequent_itemsets
 from loom.plans import baskets as BK
 from loom.plans import learning as LL
 from oracle import assert_matches_sql, assert_same_rows, spark_rows
@@ -52,6 +53,16 @@ def test_frequent_sets_match_apriori(spark, sf001, duck_sf001):
         assert r["support"] == pytest.approx(r["n_orders"] / len(baskets))
 
 
+def test_sets_above_the_largest_size_are_never_formed(spark):
+    # Two orders share 200 products, so every one of their 2**200 sets is frequent.
+    rows = [(order, product) for order in (1, 2) for product in range(200)] + [(3, 1), (3, 500), (4, None)]
+    items = spark.createDataFrame(rows, "o long, p long")
+    got = {tuple(r["items"]): (r["n_orders"], r["support"]) for r in frequent_itemsets(items, "o", "p", 0.5, 2).collect()}
+    want = {c: (2, 0.5) for size in (1, 2) for c in combinations(range(200), size)}
+    assert got == want | {(1,): (3, 0.75)}
+    assert frequent_itemsets(items.limit(0), "o", "p", 0.5, 3).collect() == []
+
+
 def test_affinity_groups_match_union_find(spark, sf001, duck_sf001):
     edges = duck_sf001.execute(BK.PRODUCT_PAIRS_IN_ORDERS_SQL).fetchall()
     parent = {}

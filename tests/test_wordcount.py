@@ -171,10 +171,11 @@ def test_approx_distinct_words(spark, sf001):
             assert abs(got[k] - n) <= 0.05 * n
 
 
-def test_approx_top_words(spark, sf001):
+@pytest.mark.parametrize("fan_in", [64, 2])
+def test_approx_top_words(spark, sf001, fan_in):
     counts = Counter(t for _, _, line in corpus(spark, sf001) for t in py_tokens(line.lower()))
     total = sum(counts.values())
-    got = {r.word: r.approx_n for r in W.approx_top_words(spark, sf001).collect()}
+    got = {r.word: r.approx_n for r in W.approx_top_words(spark, sf001, fan_in=fan_in).collect()}
     assert len(got) <= 50
     for w, n in counts.items():
         if n * 50 > total:
