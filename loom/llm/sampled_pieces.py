@@ -68,8 +68,9 @@ class Lattice:
     """The lattices of some different units of text, one after the other.
 
     For each position, ``upto[p, n]`` is the chance that the next piece has at
-    most ``n + 1`` characters and ``piece[p, n]`` the piece of that length
-    (minus the character's code where only its bytes are in the vocabulary)."""
+    most ``n + 1`` characters, ``log_chance[p, n]`` the log of the chance that it
+    has exactly so many, and ``piece[p, n]`` the piece of that length (minus the
+    character's code where only its bytes are in the vocabulary)."""
 
     def __init__(self, pieces: Pieces, units: list[str]):
         length = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
@@ -110,6 +111,8 @@ class Lattice:
             share = np.cumsum(np.exp((ways - top).astype(np.float32)), axis=1)
             total[at] = top[:, 0] + np.log(share[:, -1])
             self.upto[at, :m] = share / share[:, -1:]
+            weight[at, :m] = ways - total[at, None]
+        self.log_chance = weight
 
     def walk(self, at: np.ndarray, left: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, ...]:
         """Draw a path from each position to its unit's end: positions, piece
@@ -119,8 +122,7 @@ class Lattice:
         while len(alive):
             upto = self.upto[at]
             n = np.argmax(upto >= uniform(seed[alive] + np.uint64(len(found)))[:, None], axis=1)
-            row = np.arange(len(n))
-            found.append((alive, at, n, np.log(upto[row, n] - np.where(n > 0, upto[row, n - 1], 0))))
+            found.append((alive, at, n, self.log_chance[at, n]))
             count[alive] += 1
             at, left = at + n + 1, left - n - 1
             more = left > 0
@@ -145,11 +147,15 @@ def uniform(seed: np.ndarray) -> np.ndarray:
 class Search:
     """Best-first search over the segmentations of one text."""
 
+    NEAR = 80.0  # log-probability down to which a new path's steps get their bounds at once
+    HIGHEST = 17.0  # no noise is above this
+
     def __init__(self, lattice: Lattice, seed: int):
         self.lattice, self.seed = lattice, np.uint64(seed)
         self.paths: list[tuple[np.ndarray, ...]] = []
         self.log_prob: list[float] = []
-        self.before: list[np.ndarray] = []  # log-probability of what a path has before each step
+        self.given: list[tuple[int, float]] = []  # steps that another path has too, and the score a path was found at
+        self.upto: list[np.ndarray] = []  # log-probability of what a path has up to each step
         self.bound: list[np.ndarray] = []  # highest noisy score of the paths that leave a path at each step
         self.taken: dict[tuple[int, int], list[int]] = {}
         self.score = float(-np.log(-np.log(float(self.draw(1 << 62)[0]))))
@@ -157,32 +163,48 @@ class Search:
     def draw(self, first: int, n: int = 1) -> np.ndarray:
         return uniform(np.arange(n, dtype=np.uint64) + (self.seed ^ np.uint64(first)))
 
-    def below(self, mass: np.ndarray, noise: np.ndarray) -> np.ndarray:
-        """Maximum noisy score of sets with log-probability ``mass``, given that it is under the current one."""
-        with np.errstate(over="ignore", divide="ignore"):
-            return -np.log(np.exp(-self.score) - np.log(noise) * np.exp(-mass))
+    @staticmethod
+    def below(score: float, mass: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        """Maximum noisy score of sets with log-probability ``mass``, given that it is under ``score``."""
+        return -np.logaddexp(-score, np.log(-np.log(noise.astype(float))) - mass)
 
-    def add(self, places: np.ndarray, sizes: np.ndarray, log_chance: np.ndarray, kept: int) -> None:
-        """A new path whose first ``kept`` steps are another's.
+    def other_ways(self, places: np.ndarray, taken: tuple) -> np.ndarray:
+        """Log-chances of the next pieces at ``places`` without those ``taken``."""
+        ways = self.lattice.log_chance[places].astype(float)
+        ways[taken] = -np.inf
+        return ways
 
-        Sets that leave it late have so little probability that their noisy
-        score, at most 17 above its logarithm, cannot be the highest; the steps
-        from there on need no bound."""
+    def add(self, places: np.ndarray, sizes: np.ndarray, log_chance: np.ndarray, kept: int) -> None:
+        """A new path whose first ``kept`` steps are another's."""
         upto = np.cumsum(log_chance, dtype=float)
-        self.log_prob.append(float(upto[-1]) if len(upto) else 0.0)
-        near = int(np.searchsorted(-upto, 80 - (upto[kept - 1] if kept else 0))) + 1
-        upto, log_chance_near = upto[:near], log_chance[:near].astype(float)
-        before, p = upto - log_chance_near, np.exp(log_chance_near)
-        with np.errstate(divide="ignore"):
-            mass = before + np.log(np.where(p > 1 - 1e-6, 0, 1 - p))
-        bound = self.below(mass, self.draw((len(self.paths) + 1) << 40, len(p)))
-        bound[:kept] = -np.inf
         self.paths.append((places, sizes, log_chance))
-        self.before.append(before)
-        self.bound.append(bound)
+        self.log_prob.append(float(upto[-1]) if len(upto) else 0.0)
+        self.given.append((kept, self.score))
+        self.upto.append(upto)
+        self.bound.append(np.zeros(0))
+        self.extend(len(self.paths) - 1, int(np.searchsorted(-upto, self.NEAR - (upto[kept - 1] if kept else 0))) + 1)
+
+    def extend(self, r: int, steps: int) -> None:
+        """Draw the bounds of path ``r`` for its first ``steps`` steps, as far as they are missing."""
+        (places, sizes, log_chance), (kept, score), done = self.paths[r], self.given[r], len(self.bound[r])
+        new = slice(done, min(steps, len(places)))
+        ways = self.other_ways(places[new], (np.arange(new.stop - done), sizes[new]))
+        mass = self.upto[r][new] - log_chance[new] + np.logaddexp.reduce(ways, axis=1)
+        bound = self.below(score, mass, self.draw((r + 1) << 40, new.stop)[new])
+        bound[:max(kept - done, 0)] = -np.inf
+        self.bound[r] = np.concatenate([self.bound[r], bound])
 
     def best(self) -> float:
-        return max((float(b.max()) for b in self.bound if len(b)), default=-np.inf)
+        """The highest bound.  Sets that leave a path late mostly have so little
+        probability that no noise lifts them there; only others are drawn."""
+        while True:
+            top = max((float(b.max()) for b in self.bound if len(b)), default=-np.inf)
+            late = [r for r, b in enumerate(self.bound)
+                    if len(b) < len(self.upto[r]) and self.upto[r][len(b) - 1] + self.HIGHEST > top]
+            if not late:
+                return top
+            for r in late:
+                self.extend(r, len(self.upto[r]))
 
     def branch(self) -> tuple[np.ndarray, ...] | None:
         """Take the set of paths with the highest bound and draw the step at
@@ -195,15 +217,14 @@ class Search:
         i = int(self.bound[r].argmax())
         places, sizes, log_chance = self.paths[r]
         taken = self.taken.setdefault((r, i), [int(sizes[i])])
-        p = np.diff(self.lattice.upto[places[i]].astype(float), prepend=0)
-        p[taken] = 0
-        upto = np.cumsum(p)
+        ways = self.other_ways(places[i], (taken,))
+        upto = np.cumsum(np.exp(ways - ways.max()))
         n = int(np.searchsorted(upto, float(self.draw((len(self.paths) + 1) << 50)[0]) * upto[-1]))
         taken.append(n)
-        left = upto[-1] - p[n]
-        self.bound[r][i] = -np.inf if left < 1e-6 else self.below(
-            self.before[r][i] + np.log(left), self.draw((len(self.paths) + 1) << 51))[0]
-        return places[:i + 1], np.append(sizes[:i], n), np.append(log_chance[:i], np.float32(np.log(p[n])))
+        step, ways[n] = ways[n], -np.inf
+        self.bound[r][i] = self.below(top, self.upto[r][i] - log_chance[i] + np.logaddexp.reduce(ways),
+                                      self.draw((len(self.paths) + 1) << 51))[0]
+        return places[:i + 1], np.append(sizes[:i], n), np.append(log_chance[:i], np.float32(step))
 
 
 def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) -> list[list[dict]]:

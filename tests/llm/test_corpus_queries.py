@@ -174,6 +174,25 @@ def test_samples_without_replacement():
         for way, p in chance.items():
             expected = p if rank == 0 else sum(q * p / (1 - q) for other, q in chance.items() if other != way)
             assert abs(count[way] / n - expected) < 0.03
+    # Weighted by their chance to be among the samples, the drawn ways stand for all.
+    weighted = [sum(np.exp(x["log_prob"] - x["log_inclusion"]) for x in s) for s in drawn]
+    assert abs(np.mean(weighted) - 1) < 0.03
+
+
+def test_every_segmentation_is_found():
+    """However unlikely: as many as there are ways to cut the text into the model's pieces."""
+    pieces = sampled_pieces.Pieces(queries.piece_model())
+    vocabulary = {t.decode() for t in pieces.text if t and t.isascii()}
+
+    def ways(word):
+        return [[]] if not word else [[word[:n], *rest] for n in range(1, len(word) + 1) if word[:n] in vocabulary
+                                      for rest in ways(word[n:])]
+
+    text = "nation zq"
+    cuts = {(*a, *b) for a in ways(" nation") for b in ways(" zq")}
+    found = sampled_pieces.sample_segmentations(pieces, [text], np.array([5], dtype=np.uint64), len(cuts) + 9)[0]
+    assert {tuple(pieces.text[i].decode() for i in s["pieces"]) for s in found} == cuts and len(found) == len(cuts) > 50
+    assert min(s["log_prob"] for s in found) < -20
 
 
 def test_quality_classifier_on_held_out_documents(spark, odd_docs, no_docs):
