@@ -44,9 +44,34 @@ NOTICES = [
     ("mit", "granted", "permission is hereby granted free of charge to any person obtaining a copy", 0.95),
     ("bsd", "redistribution", "redistribution and use in source and binary forms", 0.95),
     ("public domain", "domain", "released? into? the? public domain", 0.7),
-    ("unlicense", "unlicense", "the unlicense", 0.9),
+    ("unlicense", "unlicense", "the unlicense", 0.9), ("wtfpl", "wtfpl", "wtfpl", 0.8),
     ("proprietary", "reserved", "all rights reserved", 0.5), ("copyright", "copyright", "copyright", 0.3),
 ]
+# Identifiers of the SPDX license list, as words.  A tag may name any; in other
+# text, those of one word are left to the notices above.
+IDENTIFIERS = {
+    "mit": ["mit", "x11"],
+    "bsd": ["0bsd", "bsd 2 clause", "bsd 3 clause", "bsd 4 clause"],
+    "apache": ["apache 1 1", "apache 2 0"],
+    "gpl": ["gpl 1 0", "gpl 2 0", "gpl 3 0"],
+    "lgpl": ["lgpl 2 0", "lgpl 2 1", "lgpl 3 0"],
+    "agpl": ["agpl 1 0", "agpl 3 0"],
+    "mpl": ["mpl 1 1", "mpl 2 0"],
+    "epl": ["epl 1 0", "epl 2 0"],
+    "cddl": ["cddl 1 0", "cddl 1 1"],
+    "eupl": ["eupl 1 1", "eupl 1 2"],
+    "artistic": ["artistic 1 0", "artistic 2 0"],
+    "bsl": ["bsl 1 0"],
+    "isc": ["isc"],
+    "zlib": ["zlib"],
+    "ofl": ["ofl 1 0", "ofl 1 1"],
+    "cc": ["cc by 3 0", "cc by 4 0", "cc by sa 3 0", "cc by sa 4 0", "cc by nc 4 0"],
+    "cc0": ["cc0 1 0"],
+    "unlicense": ["unlicense"],
+    "wtfpl": ["wtfpl"],
+    "postgresql": ["postgresql"],
+    "python": ["python 2 0", "psf 2 0"],
+}
 _VERBS = "(?: licensed | licenced | released | distributed | available | published | provided )"
 
 
@@ -57,7 +82,9 @@ def _words(phrase: str) -> str:
 
 def signature_rules() -> list[dict]:
     """All rules, the most specific first: every name of a license with its
-    versions, as a grant ("licensed under ...") and as a plain mention."""
+    versions, as a grant ("licensed under ...") and as a plain mention, the SPDX
+    identifiers and the other notices.  Before all others, a rule without a label
+    claims what a text says it is not licensed under."""
     rules = []
     kind = "(?: license | licence )"
     for label, (key, names, versions) in FAMILIES.items():
@@ -72,6 +99,16 @@ def signature_rules() -> list[dict]:
                               "size": len(name.split()) + 4 * grant + 2 * len(version.split()) + bool(after)})
     rules += [{"label": label, "key": f" {key} ", "regex": _words(words), "confidence": confidence,
                "size": len(words.split())} for label, key, words, confidence in NOTICES]
+    for label, names in IDENTIFIERS.items():
+        for name in names:
+            rules.append({"label": label, "key": " spdx ", "regex": _words(f"spdx license identifier {name}"),
+                          "confidence": 1.0, "size": 10 + len(name.split())})
+            if " " in name:
+                rules.append({"label": label, "key": f" {name.split()[0]} ", "regex": _words(name), "confidence": 0.8,
+                              "size": len(name.split())})
+    denied = (f"(?: not | never | longer ){_VERBS} under (?: (?!but )[^ ]+ ){{1,8}}?"
+              "(?:(?<= license | licence | gpl | lgpl | agpl )|(?= but ))")
+    rules.append({"label": None, "key": " under ", "regex": denied, "confidence": 0.0, "size": 99})
     return sorted(rules, key=lambda r: -r["size"])
 
 
@@ -109,7 +146,8 @@ def _text(phrase: str) -> str:
 
 def detect(spaced: Column) -> Column:
     """``struct(labels, score)`` for a column of ``spaced_words``: sorted labels
-    of the rules that hold, and the highest confidence among them (0 if none)."""
+    of the rules that hold, and the highest confidence among them (0 if none, as
+    for null and empty texts).  Every row is judged on its own."""
     kind = "array<struct<label: string, key: string, regex: string, confidence: double>>"
     rules = F.from_json(F.lit(json.dumps(signature_rules())), kind)
     start = F.struct(spaced.alias("text"), F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
@@ -117,10 +155,10 @@ def detect(spaced: Column) -> Column:
     def apply(state: Column, rule: Column) -> Column:
         masked = F.regexp_replace(state["text"], rule["regex"], F.lit(" # "))
         return F.when(F.regexp_like(state["text"], rule["regex"]), F.struct(
-            masked.alias("text"), F.array_union(state["labels"], F.array(rule["label"])).alias("labels"),
+            masked.alias("text"), F.array_union(state["labels"], F.array_compact(F.array(rule["label"]))).alias("labels"),
             F.greatest(state["score"], rule["confidence"]).alias("score"))).otherwise(state)
 
-    gate = spaced.rlike("|".join(sorted({r["key"] for r in signature_rules()})))
+    gate = spaced.rlike("|".join(sorted({r["key"] for r in signature_rules() if r["label"]})))
     none = F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     found = F.aggregate(F.filter(rules, lambda r: F.contains(spaced, r["key"])), start, apply,
                         lambda s: F.struct(F.array_sort(s["labels"]).alias("labels"), s["score"].alias("score")))
