@@ -158,7 +158,7 @@ def detect(spaced: Column) -> Column:
             masked.alias("text"), F.array_union(state["labels"], F.array_compact(F.array(rule["label"]))).alias("labels"),
             F.greatest(state["score"], rule["confidence"]).alias("score"))).otherwise(state)
 
-    gate = spaced.rlike("|".join(sorted({r["key"] for r in signature_rules() if r["label"]})))
+    gate = spaced.rlike(f" (?:{'|'.join(sorted({r['key'].strip() for r in signature_rules() if r['label']}))}) ")
     none = F.struct(F.array().cast("array<string>").alias("labels"), F.lit(0.0).alias("score"))
     found = F.aggregate(F.filter(rules, lambda r: F.contains(spaced, r["key"])), start, apply,
                         lambda s: F.struct(F.array_sort(s["labels"]).alias("labels"), s["score"].alias("score")))
