@@ -204,6 +204,12 @@ def _differing(a: str, b: str) -> Column:
     return own + F.greatest(F.abs(x("common") - y("common")), bits)
 
 
+def _joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after adding links: each group counts as links to its least member."""
+    known = groups.select(F.col("vertex").alias("a"), F.col("component").alias("b")).where("a != b")
+    return connected_components(known.unionByName(links), "a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """``(id_col, n_shingles, component_id, kept)`` for every row of ``docs``.
@@ -239,8 +245,8 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     links = _confirmed(star, classes, texts, shingle, percent)
 
     # Buckets whose documents are all in one group by now are done.
-    groups = connected_components(links, "a", "b").withColumnRenamed("vertex", "rep")
-    grouped = buckets.join(groups, "rep", "left").select("key", "rep", F.coalesce("component", "rep").alias("group"))
+    groups = connected_components(links, "a", "b")
+    grouped = buckets.join(groups.withColumnRenamed("vertex", "rep"), "rep", "left").select("key", "rep", F.coalesce("component", "rep").alias("group"))
     mixed = grouped.groupBy("key").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x != y").select("key")
     open_buckets = staged(grouped.join(mixed, "key"), "open-buckets")
     discard(buckets)
@@ -257,8 +263,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     discard(open_buckets)
     star = centred.where("group != centre_group") \
         .select(F.least("rep", "centre").alias("a"), F.greatest("rep", "centre").alias("b")).distinct()
-    links = links.unionByName(_confirmed(star, classes, texts, shingle, percent))
-    groups = connected_components(links, "a", "b")
+    groups = _joined_groups(groups, _confirmed(star, classes, texts, shingle, percent))
     members = centred.select("key", "rep", "centre").join(groups, F.col("rep") == F.col("vertex"), "left") \
         .withColumn("group", F.coalesce("component", "rep")).drop("vertex", "component") \
         .join(groups, F.col("centre") == F.col("vertex"), "left").withColumn("main", F.coalesce("component", "centre"))
@@ -275,10 +280,9 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
                        <= (100 - percent) * (F.col("one.n_shingles") + F.col("other.n_shingles")))
                     & (apart <= unequal + 4 * unequal ** 0.5)) \
         .select(F.least("one.rep", "other.rep").alias("a"), F.greatest("one.rep", "other.rep").alias("b")).distinct()
-    links = links.unionByName(_confirmed(rest, classes, texts, shingle, percent))
+    groups = _joined_groups(groups, _confirmed(rest, classes, texts, shingle, percent))
     discard(members)
 
-    groups = connected_components(links, "a", "b")
     component = classes.select("digest", "rep").join(groups, F.col("rep") == F.col("vertex"), "left") \
         .select("digest", F.coalesce("component", "rep").alias("_component"))
     out = sketched.join(component, "digest", "left").withColumn("component_id", F.coalesce("_component", "_id"))

@@ -70,23 +70,17 @@ def frequent_itemsets(items: DataFrame, basket: str, item: str, min_support: flo
         .select("items", "n_orders", (F.col("n_orders") / F.lit(float(n_baskets))).alias("support"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the least id of the node's
     closed neighbourhood."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-    least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    return both.join(least, "u").where(F.col("v") > F.col("u")) \
-        .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return edges.join(nodes.select(F.col("vertex").alias("v"), "component"), "v").select("u", F.col("component").alias("v"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Orient each edge from the larger to the smaller id and link a node and
-    its smaller neighbours to the least of them."""
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
-    least = down.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-    linked = down.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")) \
-        .unionByName(least.select("u", F.col("m").alias("v")))
-    return linked.where(F.col("u") != F.col("v")).distinct()
+    """Link a node and its smaller neighbours to the least of them."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    return edges.join(least, "u").select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
+                                         F.col("m").alias("v")).distinct()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -94,21 +88,20 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     vertex's connected component.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014) until
-    the edge set stops changing; it then links every vertex directly to its
-    component's least id.  Rounds grow with the logarithm of the component
-    size, not with its diameter.  Each round's edges are checkpointed to the
-    shared checkpoint folder, so the lineage stays one round deep and lost
-    executors recompute at most one round."""
+    every vertex is linked to its component's least id and to nothing else.
+    Rounds grow with the logarithm of the component size, not with its diameter.
+    Each round's edges and vertices are checkpointed to the shared checkpoint
+    folder, so plans stay short and lost executors recompute at most one round."""
     checkpoint_root(edges.sparkSession)
+    # Edges lead from the larger id ``u`` to the smaller one ``v``.
     current = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where(F.col("u") != F.col("v"))
     current = current.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct().checkpoint()
-    vertices = current.select(F.col("u").alias("vertex")).unionByName(current.select(F.col("v").alias("vertex")))
     while True:
-        nxt = _small_star(_large_star(current)).checkpoint()
-        both = nxt.withColumn("_new", F.lit(True)).join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full")
-        changed = both.where(F.col("_new").isNull() | F.col("_old").isNull()).limit(1).count()
-        current = nxt
-        if changed == 0:
-            labels = current.groupBy("u").agg(F.min("v").alias("component"))
-            return vertices.distinct().join(labels, F.col("vertex") == F.col("u"), "left") \
-                .select("vertex", F.coalesce(F.col("component"), F.col("vertex")).alias("component"))
+        both = F.array(*[F.struct(F.col(a).alias("vertex"), F.col(b).alias("other")) for a, b in ("uv", "vu")])
+        nodes = current.select(F.inline(both)).groupBy("vertex").agg(
+            F.least("vertex", F.min("other")).alias("component"),
+            F.count_if(F.col("other") < F.col("vertex")).alias("smaller"),
+            F.count_if(F.col("other") > F.col("vertex")).alias("larger")).checkpoint()
+        if nodes.where("smaller > 1 or smaller = 1 and larger > 0").isEmpty():
+            return nodes.select("vertex", "component")
+        current = _small_star(_large_star(current, nodes)).checkpoint()

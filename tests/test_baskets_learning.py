@@ -145,3 +145,17 @@ def test_connected_components_on_a_long_path(spark):
     got = {r.vertex: r.component for r in
            connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
     assert got == {**{v: min(ids) for v in ids}, 5: 5, 6: 5, 7: 5}
+
+
+def test_finished_components_take_few_stages(spark):
+    from loom.operators.baskets import connected_components
+    edges = [(100 * k, 100 * k + i) for k in range(1, 20) for i in range(1, 10)]
+    spark.sparkContext.setJobGroup("stars", "components that are stars already")
+    try:
+        got = {r.vertex: r.component for r in
+               connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {**{a: a for a, _ in edges}, **{b: a for a, b in edges}}
+    jobs = spark.sparkContext.statusTracker()
+    assert sum(len(jobs.getJobInfo(j).stageIds) for j in jobs.getJobIdsForGroup("stars")) <= 12
