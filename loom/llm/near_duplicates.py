@@ -234,13 +234,15 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
         F.first("parity").alias("parity")), "classes")
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
 
+    # Spark estimates the tables of buckets by the much smaller files they come from,
+    # and would send them whole through the driver; the hints keep these joins shuffled.
     members = classes.select("rep", F.explode(_bands("registers")).alias("key"))
     sizes = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = staged(members.join(sizes, "key"), "buckets")
+    buckets = staged(members.join(sizes.hint("merge"), "key"), "buckets")
     weights = buckets.groupBy("rep").agg(F.sum("n").alias("weight"))
-    members = buckets.join(weights, "rep").select("key", "rep", "weight")
+    members = buckets.join(weights.hint("merge"), "rep").select("key", "rep", "weight")
     centres = members.groupBy("key").agg(F.max(F.struct("weight", "rep")).alias("c")).select("key", "c.rep")
-    star = members.select("key", F.col("rep").alias("b")).join(centres.withColumnRenamed("rep", "a"), "key") \
+    star = members.select("key", F.col("rep").alias("b")).join(centres.withColumnRenamed("rep", "a").hint("merge"), "key") \
         .where("a != b").select("a", "b").distinct()
     links = _confirmed(star, classes, texts, shingle, percent)
 
@@ -252,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     discard(buckets)
     open_reps = open_buckets.select("rep").distinct()
     facts = staged(open_reps.join(_own_shingles(open_reps, texts, shingle), "rep", "left")
-                   .join(classes.select("rep", "n_shingles", "parity", _bits("registers").alias("bits")), "rep")
+                   .join(classes.select("rep", "n_shingles", "parity", _bits("registers").alias("bits")).hint("merge"), "rep")
                    .select("rep", "bits", "n_shingles", (F.col("n_shingles") - F.coalesce("own", F.lit(0))).alias("common"),
                            F.array(*[F.col("parity")[i].bitwiseXOR(F.coalesce(F.col("own_parity")[i], F.lit(0)))
                                      for i in range(WORDS)]).alias("shared")), "open-documents")
@@ -274,7 +276,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, percent: int = 75,
     one, other = members.where("group != main").alias("one"), members.alias("other")
     apart = sum(F.bit_count(F.col("one.bits")[i].bitwiseXOR(F.col("other.bits")[i])) for i in range(-(-BANDS * ROWS // 64)))
     unequal = BANDS * ROWS * (1 - percent / 100) / 2
-    rest = one.join(other, (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
+    rest = one.join(other.hint("merge"), (F.col("one.key") == F.col("other.key")) & (F.col("one.group") != F.col("other.group"))
                     & ((F.col("other.group") == F.col("other.main")) | (F.col("one.rep") < F.col("other.rep")))
                     & ((100 + percent) * _differing("one", "other")
                        <= (100 - percent) * (F.col("one.n_shingles") + F.col("other.n_shingles")))

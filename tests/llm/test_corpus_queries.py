@@ -115,6 +115,20 @@ def test_large_group_of_near_duplicates(spark):
     assert got == components(docs)
 
 
+def test_buckets_of_near_duplicates_are_never_broadcast(spark, monkeypatch):
+    """The files behind a table of buckets are far smaller than the table."""
+    plans = {}
+
+    def staged(df, purpose, write=near_duplicates.staged):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return write(df, purpose)
+
+    monkeypatch.setattr(near_duplicates, "staged", staged)
+    docs = spark.createDataFrame([(i, "a b c d e f g h" + " i" * (i % 2)) for i in range(4)], "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()} == {0}
+    assert "SortMergeJoin" in plans["buckets"] and "Broadcast" not in plans["buckets"]
+
+
 def test_near_duplicates_of_odd_documents(spark, odd_docs, no_docs):
     rows = near_duplicates.near_duplicate_groups(odd_docs).collect()
     assert len(rows) == odd_docs.count()
