@@ -49,6 +49,11 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """64-bit hashes of words; hashing each anew is quicker than looking known ones up."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), dtype=">u8").astype(np.uint64)
+
+
 def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
     span = 1
     while 2 * span <= width:
@@ -74,8 +79,9 @@ def fingerprints(words: np.ndarray, length: int) -> tuple[np.ndarray, ...] | Non
     passages = (run(at[:n], at[:n] + length) >> np.uint64(32)).astype(np.uint32)
     first = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
     size = np.diff(np.append(first, n))
-    _, which, uses = np.unique(passages, return_inverse=True, return_counts=True)
-    repeats = np.logical_or.reduceat(uses[which] > 1, first)
+    ordered = np.sort(passages)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    repeats = np.logical_or.reduceat(np.isin(passages, twice), first) if len(twice) else np.zeros(len(first), dtype=bool)
     digest = run(first, first + size - 1 + length) + size.astype(np.uint64)
     return least[first].view(np.int64), digest.view(np.int64), first, size, repeats, passages.view(np.int32)
 
@@ -84,7 +90,6 @@ def _fingerprint_table(docs: DataFrame, min_words: int, id_col: str, text_col: s
     keyed = docs.select(row_key(id_col, text_col).alias("_key"), F.col(text_col).alias("text"))
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
         for batch in batches:
             for at in range(0, len(batch), 200):
                 doc, parts = [], []
@@ -92,13 +97,8 @@ def _fingerprint_table(docs: DataFrame, min_words: int, id_col: str, text_col: s
                     words = (text.as_py() or "").encode().split()
                     if len(words) < min_words:
                         continue
-                    for w in set(words).difference(known):
-                        known[w] = xxhash.xxh3_64_intdigest(w)
-                    hashes = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
-                    parts.append(fingerprints(hashes, min_words))
+                    parts.append(fingerprints(word_hashes(words), min_words))
                     doc += [d] * len(parts[-1][0])
-                    if len(known) > 200_000:
-                        known.clear()
                 if parts:
                     mark, digest, first, size, repeats, passages = map(np.concatenate, zip(*parts))
                     ends = np.append(0, np.cumsum(size)).astype(np.int32)

@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -115,6 +116,18 @@ def test_large_group_of_near_duplicates(spark):
     assert got == components(docs)
 
 
+def test_fingerprints_tell_which_passages_occur_twice():
+    """Against one hash at a time and a count of the passages themselves."""
+    words = [b"w%d" % (i % 70 if i < 90 else i) for i in range(150)]
+    hashes = line_dedup.word_hashes(words)
+    assert hashes.tolist() == [xxhash.xxh3_64_intdigest(w) for w in words] and len(line_dedup.word_hashes([])) == 0
+    for length, expected in ((10, True), (30, False)):
+        _, _, first, size, repeats, _ = line_dedup.fingerprints(hashes, length)
+        runs = [tuple(words[i:i + length]) for i in range(len(words) - length + 1)]
+        assert repeats.tolist() == [any(runs.count(r) > 1 for r in runs[a:a + n]) for a, n in zip(first, size)]
+        assert repeats.any() == expected
+
+
 def test_buckets_of_near_duplicates_are_never_broadcast(spark, monkeypatch):
     """The files behind a table of buckets are far smaller than the table."""
     plans = {}
