@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,77 +64,113 @@ class Pieces:
             seen[h >> np.uint64(44)] = True
             self.table[n] = (seen, h, np.array(i, dtype=np.int32), np.array(w, dtype=np.float32))
 
+    def find(self, h: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
+        """Which of the hashes are those of pieces of ``n`` characters, and these pieces and their weights."""
+        seen, hashes, ids, weights = self.table[n]
+        maybe = np.flatnonzero(seen[h >> np.uint64(44)])
+        to = np.minimum(np.searchsorted(hashes, h[maybe]), len(hashes) - 1)
+        same = np.flatnonzero(hashes[to] == h[maybe])
+        return maybe[same], ids[to[same]], weights[to[same]]
+
 
 class Lattice:
     """The lattices of some different units of text, one after the other.
 
-    For each position, ``upto[p, n]`` is the chance that the next piece has at
-    most ``n + 1`` characters, ``log_chance[p, n]`` the log of the chance that it
-    has exactly so many, and ``piece[p, n]`` the piece of that length (minus the
-    character's code where only its bytes are in the vocabulary)."""
+    A way is a piece that fits at a position.  Those of position ``p``, shorter ones
+    first, are the ``ways[p]`` entries from ``first[p]`` on in these arrays: ``size``
+    is a piece's number of characters, ``piece`` the piece itself (minus the
+    character's code where only its bytes are in the vocabulary), ``log_chance`` the
+    log of the chance that it comes next, and ``upto`` the chance that it or a
+    shorter one does."""
 
     def __init__(self, pieces: Pieces, units: list[str]):
         length = np.fromiter(map(len, units), dtype=np.int64, count=len(units))
         code = np.frombuffer("".join(units).encode("utf-32-le"), dtype=np.uint32)
         self.start = np.cumsum(length) - length
         self.left = np.repeat(self.start + length, length) - np.arange(len(code))
-        most = min(pieces.longest, int(length.max(initial=1)))
-        weight = np.full((len(code), most), -np.inf, dtype=np.float32)
-        self.piece = np.zeros((len(code), most), dtype=np.int32)
         size = 1 + (code >= 0x80).astype(np.float32) + (code >= 0x800) + (code >= 0x10000)
-        weight[:, 0] = pieces.least * (1 + size)
-        self.piece[:, 0] = np.where(code < 256, pieces.byte[np.minimum(code, 255)], 0)
-        self.piece[:, 0] = np.where(code < 0x80, self.piece[:, 0], -code.astype(np.int64))
+        weight = (pieces.least * (1 + size)).astype(np.float32)
+        piece = np.where(code < 0x80, pieces.byte[np.minimum(code, 255)], -code.astype(np.int64)).astype(np.int32)
         at, h = np.arange(len(code)), np.zeros(len(code), dtype=np.uint64)
-        for n in range(1, most + 1):
-            keep = self.left[at] >= n
-            at, h = at[keep], h[keep]
+        self.ways = np.ones(len(code), dtype=np.int64)
+        found = [(at, 0, 1, piece, weight)]  # positions, numbers among their ways, size, pieces, weights
+        for n in range(1, min(pieces.longest, int(length.max(initial=1))) + 1):
+            if n > 1:
+                keep = np.flatnonzero(self.left[at] >= n)
+                at, h = at[keep], h[keep]
             h = h * _PRIME + code[at + n - 1] + np.uint64(1)
             if n in pieces.table:
-                seen, hashes, ids, weights = pieces.table[n]
-                maybe = np.flatnonzero(seen[h >> np.uint64(44)])
-                to = np.minimum(np.searchsorted(hashes, h[maybe]), len(hashes) - 1)
-                same = hashes[to] == h[maybe]
-                place, to = at[maybe[same]], to[same]
-                weight[place, n - 1] = weights[to]
-                self.piece[place, n - 1] = ids[to]
-        total = np.zeros(len(code) + most + 1)  # log weight of all ways from a position to the unit's end
-        self.upto = np.ones((len(code), most), dtype=np.float32)
+                which, ids, weights = pieces.find(h, n)
+                place = at[which]
+                if n == 1:
+                    weight[place], piece[place] = weights, ids
+                else:
+                    found.append((place, self.ways[place], n, ids, weights))
+                    self.ways[place] += 1
+        # Positions near their unit's end come first, as the others build on them.
         order = np.argsort(self.left, kind="stable")
+        ends = np.cumsum(self.ways[order])
+        self.first = np.empty(len(code), dtype=np.int64)
+        self.first[order] = ends - self.ways[order]
+        n_ways = int(self.ways.sum())
+        self.size, self.piece = np.empty((2, n_ways), dtype=np.int32)
+        self.log_chance, self.upto = np.empty((2, n_ways), dtype=np.float32)
+        after = np.empty(n_ways, dtype=np.int64)
+        for place, k, n, ids, weights in found:
+            to = self.first[place] + k
+            self.size[to], self.piece[to], self.log_chance[to] = n, ids, weights
+            after[to] = np.where(self.left[place] > n, place + n, len(code))
+        total = np.zeros(len(code) + 1)  # log weight of all ways from a position to the unit's end
         bounds = np.searchsorted(self.left[order], np.arange(1, length.max(initial=0) + 2))
-        for left, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]), start=1):
-            at, m = order[a:b], min(left, most)
-            ways = total[at[:, None] + np.arange(1, m + 1)]
-            if left <= most:
-                ways[:, left - 1] = 0
-            ways += weight[at, :m]
-            top = ways.max(axis=1, keepdims=True)
-            share = np.cumsum(np.exp((ways - top).astype(np.float32)), axis=1)
-            total[at] = top[:, 0] + np.log(share[:, -1])
-            self.upto[at, :m] = share / share[:, -1:]
-            weight[at, :m] = ways - total[at, None]
-        self.log_chance = weight
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            at = order[a:b]
+            count, part = self.ways[at], slice(self.first[at[0]], ends[b - 1])
+            begin = self.first[at] - part.start
+            ways = total[after[part]] + self.log_chance[part]
+            top = np.maximum.reduceat(ways, begin)
+            share = np.exp((ways - np.repeat(top, count)).astype(np.float32))
+            for k in range(1, int(count.max())):
+                to = begin[count > k] + k
+                share[to] += share[to - 1]
+            whole = share[begin + count - 1]
+            total[at] = top + np.log(whole)
+            self.upto[part] = share / np.repeat(whole, count)
+            self.log_chance[part] = ways - np.repeat(total[at], count)
 
     def walk(self, at: np.ndarray, left: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Draw a path from each position to its unit's end: positions, piece
-        lengths and log-chances of all paths one after the other, and how many each has."""
+        """Draw a path from each position to its unit's end: positions, ways taken,
+        their log-chances and those of the ``others``, for all paths one after the
+        other, and how many steps each has."""
         found, alive, count = [], np.flatnonzero(left), np.zeros(len(at), dtype=np.int64)
         at, left = at[alive], left[alive]
         while len(alive):
-            upto = self.upto[at]
-            n = np.argmax(upto >= uniform(seed[alive] + np.uint64(len(found)))[:, None], axis=1)
-            found.append((alive, at, n, self.log_chance[at, n]))
+            drawn = uniform(seed[alive] + np.uint64(len(found)))
+            way = self.first[at]
+            low = np.flatnonzero(self.upto[way] < drawn)
+            while len(low):
+                way[low] += 1
+                low = low[self.upto[way[low]] < drawn[low]]
+            found.append((alive, at, way))
             count[alive] += 1
-            at, left = at + n + 1, left - n - 1
-            more = left > 0
-            alive, at, left = alive[more], at[more], left[more]
+            size = self.size[way]
+            more = np.flatnonzero(left > size)
+            alive, at, left = alive[more], (at + size)[more], (left - size)[more]
         first = np.cumsum(count) - count
-        places, sizes = np.zeros((2, int(count.sum())), dtype=np.int64)
-        log_chance = np.zeros(len(places), dtype=np.float32)
-        for k, (who, at, n, log_p) in enumerate(found):
+        places, ways = np.zeros((2, int(count.sum())), dtype=np.int64)
+        for k, (who, at, way) in enumerate(found):
             to = first[who] + k
-            places[to], sizes[to], log_chance[to] = at, n, log_p
-        return places, sizes, log_chance, count
+            places[to], ways[to] = at, way
+        return places, ways, self.log_chance[ways], self.others(places, ways), count
+
+    def others(self, places: np.ndarray, taken: np.ndarray) -> np.ndarray:
+        """Log of the chance that another way than the one taken comes next at each place."""
+        out = np.full(len(places), -np.inf)
+        first, n = self.first[places], self.ways[places]
+        for k in range(int(n.max(initial=0))):
+            to = np.flatnonzero((n > k) & (first + k != taken))
+            chance = self.log_chance[first[to] + k]
+            out[to] = np.logaddexp(out[to], chance) if k else chance
+        return out
 
 
 def uniform(seed: np.ndarray) -> np.ndarray:
@@ -168,16 +205,10 @@ class Search:
         """Maximum noisy score of sets with log-probability ``mass``, given that it is under ``score``."""
         return -np.logaddexp(-score, np.log(-np.log(noise.astype(float))) - mass)
 
-    def other_ways(self, places: np.ndarray, taken: tuple) -> np.ndarray:
-        """Log-chances of the next pieces at ``places`` without those ``taken``."""
-        ways = self.lattice.log_chance[places].astype(float)
-        ways[taken] = -np.inf
-        return ways
-
-    def add(self, places: np.ndarray, sizes: np.ndarray, log_chance: np.ndarray, kept: int) -> None:
+    def add(self, places: np.ndarray, ways: np.ndarray, log_chance: np.ndarray, others: np.ndarray, kept: int) -> None:
         """A new path whose first ``kept`` steps are another's."""
         upto = np.cumsum(log_chance, dtype=float)
-        self.paths.append((places, sizes, log_chance))
+        self.paths.append((places, ways, log_chance, others))
         self.log_prob.append(float(upto[-1]) if len(upto) else 0.0)
         self.given.append((kept, self.score))
         self.upto.append(upto)
@@ -186,10 +217,9 @@ class Search:
 
     def extend(self, r: int, steps: int) -> None:
         """Draw the bounds of path ``r`` for its first ``steps`` steps, as far as they are missing."""
-        (places, sizes, log_chance), (kept, score), done = self.paths[r], self.given[r], len(self.bound[r])
-        new = slice(done, min(steps, len(places)))
-        ways = self.other_ways(places[new], (np.arange(new.stop - done), sizes[new]))
-        mass = self.upto[r][new] - log_chance[new] + np.logaddexp.reduce(ways, axis=1)
+        (_, _, log_chance, others), (kept, score), done = self.paths[r], self.given[r], len(self.bound[r])
+        new = slice(done, min(steps, len(others)))
+        mass = self.upto[r][new] - log_chance[new] + others[new]
         bound = self.below(score, mass, self.draw((r + 1) << 40, new.stop)[new])
         bound[:max(kept - done, 0)] = -np.inf
         self.bound[r] = np.concatenate([self.bound[r], bound])
@@ -215,16 +245,18 @@ class Search:
         self.score = top
         r = next(r for r, b in enumerate(self.bound) if len(b) and b.max() == top)
         i = int(self.bound[r].argmax())
-        places, sizes, log_chance = self.paths[r]
-        taken = self.taken.setdefault((r, i), [int(sizes[i])])
-        ways = self.other_ways(places[i], (taken,))
-        upto = np.cumsum(np.exp(ways - ways.max()))
-        n = int(np.searchsorted(upto, float(self.draw((len(self.paths) + 1) << 50)[0]) * upto[-1]))
-        taken.append(n)
-        step, ways[n] = ways[n], -np.inf
-        self.bound[r][i] = self.below(top, self.upto[r][i] - log_chance[i] + np.logaddexp.reduce(ways),
+        places, ways, log_chance, others = self.paths[r]
+        first, n = int(self.lattice.first[places[i]]), int(self.lattice.ways[places[i]])
+        taken = self.taken.setdefault((r, i), [int(ways[i]) - first])
+        chance = self.lattice.log_chance[first:first + n].astype(float)
+        chance[taken] = -np.inf
+        upto = np.cumsum(np.exp(chance - chance.max()))
+        k = int(np.searchsorted(upto, float(self.draw((len(self.paths) + 1) << 50)[0]) * upto[-1]))
+        taken.append(k)
+        step, chance[k] = chance[k], -np.inf
+        self.bound[r][i] = self.below(top, self.upto[r][i] - log_chance[i] + np.logaddexp.reduce(chance),
                                       self.draw((len(self.paths) + 1) << 51))[0]
-        return places[:i + 1], np.append(sizes[:i], n), np.append(log_chance[:i], np.float32(step))
+        return places[:i + 1], np.append(ways[:i], first + k), np.append(log_chance[:i], np.float32(step)), others[:i + 1]
 
 
 def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) -> list[list[dict]]:
@@ -234,16 +266,16 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
     units = [np.fromiter(map(number.__getitem__, _UNIT.findall(" " + t if t else "")), dtype=np.int64) for t in texts]
     lattice = Lattice(pieces, list(number))
     searches = [Search(lattice, s) for s in seeds]
-    begun = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32))] * len(texts)
+    begun = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.float32), np.zeros(0))] * len(texts)
     for sample in range(k):
         starts = []
-        for d, (places, sizes, _) in enumerate(begun):
+        for d, (places, ways, _, _) in enumerate(begun):
             if places is None:
                 starts.append(np.zeros((2, 0), dtype=np.int64))
                 continue
             at, left = lattice.start[units[d]], lattice.left[lattice.start[units[d]]]
             if sample:  # go on after the last given step
-                done, upto = int((sizes + 1).sum()), np.cumsum(left)
+                done, upto = int(lattice.size[ways].sum()), np.cumsum(left)
                 u = int(np.searchsorted(upto, done, side="right"))
                 at, left = at[u:].copy(), left[u:].copy()
                 if len(at):
@@ -263,12 +295,12 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
                 searches[d].add(*[np.concatenate([x, y[a:b]]) for x, y in zip(begun[d], steps)], kept=len(begun[d][0]))
             a = b
         if sample + 1 < k:
-            begun = [(s.branch() or (None,) * 3) if b[0] is not None else b for s, b in zip(searches, begun)]
+            begun = [(s.branch() or (None,) * 4) if b[0] is not None else b for s, b in zip(searches, begun)]
     out = []
     for s in searches:
         rest, rows = s.best(), []
-        for i, (places, sizes, _) in enumerate(s.paths):
-            ids = lattice.piece[places, sizes]
+        for i, (_, ways, _, _) in enumerate(s.paths):
+            ids = lattice.piece[ways]
             if len(ids) and ids.min() < 0:
                 ids = np.concatenate([[x] if x >= 0 else pieces.byte[list(chr(-x).encode())] for x in ids.tolist()])
             x = s.log_prob[i] - rest
@@ -284,6 +316,20 @@ def joined(piece_text: list[bytes], ids: np.ndarray) -> str:
     return b"".join(map(piece_text.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
+def as_arrow(found: list[list[dict]]) -> pa.Array:
+    """The rows of each text as one array of ``SAMPLE`` structs."""
+    rows = [row for of_text in found for row in of_text]
+    ends = lambda sizes: pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+    column = lambda name, kind: pa.array([row[name] for row in rows], type=kind)
+    pieces = np.concatenate([row["pieces"] for row in rows])
+    columns = {"sample": column("sample", pa.int32()), "n_pieces": column("n_pieces", pa.int32()),
+               "log_prob": column("log_prob", pa.float64()), "log_inclusion": column("log_inclusion", pa.float64()),
+               "pieces": pa.ListArray.from_arrays(ends([len(row["pieces"]) for row in rows]), pa.array(pieces)),
+               "restored": column("restored", pa.bool_())}
+    return pa.ListArray.from_arrays(ends([len(of_text) for of_text in found]),
+                                    pa.StructArray.from_arrays(list(columns.values()), list(columns)))
+
+
 def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, id_col: str = "doc_id",
            text_col: str = "text") -> DataFrame:
     """One row for each document and sampled segmentation: the columns of
@@ -298,16 +344,17 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, id
     new columns are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(model_file))
 
-    @F.pandas_udf(f"array<struct<{', '.join(x.strip().replace(' ', ': ', 1) for x in SAMPLE.split(','))}>>")
-    def segment(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf(f"array<struct<{', '.join(x.strip().replace(' ', ': ', 1) for x in SAMPLE.split(','))}>>")
+    def segment(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
-            for chunk in chunks(texts, 200_000):  # each is given out at once, so that no batch gathers
+            seeds = keys.to_numpy(zero_copy_only=False).astype(np.uint64)
+            for chunk in chunks(texts.to_pandas(), 1_000_000):  # each is given out at once, so that no batch gathers
                 known = chunk.fillna("").tolist()
-                found = sample_segmentations(shared.value, known, keys[chunk.index].to_numpy().astype(np.uint64), samples)
+                found = sample_segmentations(shared.value, known, seeds[chunk.index], samples)
                 for text, rows in zip(known, found):
                     for row in rows:
                         row["restored"] = joined(shared.value.text, row["pieces"]) == text
-                yield pd.Series(found)
+                yield as_arrow(found)
 
     new = [x.split()[0] for x in SAMPLE.split(",")]
     return docs.withColumn("_s", F.explode(segment(F.col(text_col), F.xxhash64(F.lit(seed), F.col(id_col))))) \
