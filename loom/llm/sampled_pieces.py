@@ -29,6 +29,7 @@ SAMPLE = "sample int, n_pieces int, log_prob double, log_inclusion double, piece
 # lattice of a text is a chain of small ones.
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
 _PRIME = np.uint64(0x100000001B3)
+_SPREAD, _BITS = np.uint64(0x9E3779B97F4A7C15), np.uint64(46)  # spread hashes over tables by their first 18 bits
 
 
 class Pieces:
@@ -48,29 +49,44 @@ class Pieces:
         self.weight = -np.log(2 - score) if score.min() < -1000 else score
         self.least = float(self.weight[score > -1e6].min())
         by: dict[int, list] = defaultdict(list)
+        longer: dict[int, set] = defaultdict(set)  # hashes of what longer pieces begin with
         for i, w in zip(own, self.weight):
             codes = np.frombuffer(self.text[i].decode().encode("utf-32-le"), dtype=np.uint32)
             h = np.zeros(1, dtype=np.uint64)
-            for c in codes:
+            for n, c in enumerate(codes):
+                if n:
+                    longer[n].add(int(h[0]))
                 h = h * _PRIME + np.uint64(c) + np.uint64(1)
             by[len(codes)].append((int(h[0]), i, w))
         self.longest = max(by)
         self.table = {}
-        for n, rows in by.items():
-            rows.sort()
-            h, i, w = zip(*rows)
-            h = np.array(h, dtype=np.uint64)
-            seen = np.zeros(1 << 20, dtype=bool)  # by the first bits of the hash: whether a search can succeed
-            seen[h >> np.uint64(44)] = True
-            self.table[n] = (seen, h, np.array(i, dtype=np.int32), np.array(w, dtype=np.float32))
+        for n in range(1, self.longest + 1):
+            h, i, w = (np.array(x, dtype=t) for x, t in zip(zip(*by[n]) if by[n] else ((), (), ()), (np.uint64, np.int32, np.float32)))
+            h = h * _SPREAD
+            order = np.argsort(h)
+            # By the first bits of the hash: 1 if it may be a piece's, 2 if a longer
+            # piece may begin so, and the first piece from there on.
+            kind = np.zeros(1 << 18, dtype=np.uint8)
+            kind[h >> _BITS] = 1
+            kind[np.unique(np.array(list(longer[n]), dtype=np.uint64) * _SPREAD >> _BITS)] |= 2
+            begin = np.searchsorted(h[order], np.arange(1 << 18, dtype=np.uint64) << _BITS).astype(np.int32)
+            self.table[n] = kind, begin, np.append(h[order], np.uint64(2**64 - 1)), i[order], w[order]
 
     def find(self, h: np.ndarray, n: int) -> tuple[np.ndarray, ...]:
-        """Which of the hashes are those of pieces of ``n`` characters, and these pieces and their weights."""
-        seen, hashes, ids, weights = self.table[n]
-        maybe = np.flatnonzero(seen[h >> np.uint64(44)])
-        to = np.minimum(np.searchsorted(hashes, h[maybe]), len(hashes) - 1)
-        same = np.flatnonzero(hashes[to] == h[maybe])
-        return maybe[same], ids[to[same]], weights[to[same]]
+        """Which of the hashes are those of pieces of ``n`` characters, these pieces
+        and their weights, and where longer pieces may begin so."""
+        kinds, begin, hashes, ids, weights = self.table[n]
+        h = h * _SPREAD
+        kind = kinds[h >> _BITS]
+        maybe = np.flatnonzero(kind & 1)
+        h = h[maybe]
+        to = begin[h >> _BITS]
+        less = np.flatnonzero(hashes[to] < h)
+        while len(less):
+            to[less] += 1
+            less = less[hashes[to[less]] < h[less]]
+        same = np.flatnonzero((hashes[to] == h) & (to < len(ids)))
+        return maybe[same], ids[to[same]], weights[to[same]], kind > 1
 
 
 class Lattice:
@@ -95,18 +111,16 @@ class Lattice:
         self.ways = np.ones(len(code), dtype=np.int64)
         found = [(at, 0, 1, piece, weight)]  # positions, numbers among their ways, size, pieces, weights
         for n in range(1, min(pieces.longest, int(length.max(initial=1))) + 1):
-            if n > 1:
-                keep = np.flatnonzero(self.left[at] >= n)
-                at, h = at[keep], h[keep]
             h = h * _PRIME + code[at + n - 1] + np.uint64(1)
-            if n in pieces.table:
-                which, ids, weights = pieces.find(h, n)
-                place = at[which]
-                if n == 1:
-                    weight[place], piece[place] = weights, ids
-                else:
-                    found.append((place, self.ways[place], n, ids, weights))
-                    self.ways[place] += 1
+            which, ids, weights, more = pieces.find(h, n)
+            place = at[which]
+            if n == 1:
+                weight[place], piece[place] = weights, ids
+            else:
+                found.append((place, self.ways[place], n, ids, weights))
+                self.ways[place] += 1
+            keep = np.flatnonzero(more & (self.left[at] > n))
+            at, h = at[keep], h[keep]
         # Positions near their unit's end come first, as the others build on them.
         order = np.argsort(self.left, kind="stable")
         ends = np.cumsum(self.ways[order])
@@ -138,9 +152,8 @@ class Lattice:
             self.log_chance[part] = ways - np.repeat(total[at], count)
 
     def walk(self, at: np.ndarray, left: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Draw a path from each position to its unit's end: positions, ways taken,
-        their log-chances and those of the ``others``, for all paths one after the
-        other, and how many steps each has."""
+        """Draw a path from each position to its unit's end: positions, ways taken and
+        their log-chances of all paths one after the other, and how many steps each has."""
         found, alive, count = [], np.flatnonzero(left), np.zeros(len(at), dtype=np.int64)
         at, left = at[alive], left[alive]
         while len(alive):
@@ -160,7 +173,7 @@ class Lattice:
         for k, (who, at, way) in enumerate(found):
             to = first[who] + k
             places[to], ways[to] = at, way
-        return places, ways, self.log_chance[ways], self.others(places, ways), count
+        return places, ways, self.log_chance[ways], count
 
     def others(self, places: np.ndarray, taken: np.ndarray) -> np.ndarray:
         """Log of the chance that another way than the one taken comes next at each place."""
@@ -217,8 +230,11 @@ class Search:
 
     def extend(self, r: int, steps: int) -> None:
         """Draw the bounds of path ``r`` for its first ``steps`` steps, as far as they are missing."""
-        (_, _, log_chance, others), (kept, score), done = self.paths[r], self.given[r], len(self.bound[r])
+        (places, ways, log_chance, others), (kept, score), done = self.paths[r], self.given[r], len(self.bound[r])
         new = slice(done, min(steps, len(others)))
+        late = done + np.flatnonzero(np.isnan(others[new]))
+        if len(late):
+            others[late] = self.lattice.others(places[late], ways[late])
         mass = self.upto[r][new] - log_chance[new] + others[new]
         bound = self.below(score, mass, self.draw((r + 1) << 40, new.stop)[new])
         bound[:max(kept - done, 0)] = -np.inf
@@ -287,8 +303,15 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
         at, left = np.concatenate(starts, axis=1)
         seed = np.repeat(np.asarray(seeds, dtype=np.uint64) + np.uint64(sample << 32), n)
         order = np.arange(len(at)) - np.repeat(np.cumsum(n) - n, n)
-        *steps, count = lattice.walk(at, left, seed + (order.astype(np.uint64) << np.uint64(8)))
+        places, ways, log_chance, count = lattice.walk(at, left, seed + (order.astype(np.uint64) << np.uint64(8)))
         ends = np.concatenate([[0], np.cumsum(count)])[np.cumsum(n)]
+        # The other ways' chances are found at once where a search begins, and later if it gets there.
+        before = np.append(0, np.cumsum(log_chance, dtype=float))
+        size = np.diff(ends, prepend=0)
+        near = np.flatnonzero(before[:-1] >= np.repeat(before[ends - size], size) - Search.NEAR - 1)
+        others = np.full(len(ways), np.nan)
+        others[near] = lattice.others(places[near], ways[near])
+        steps = places, ways, log_chance, others
         a = 0
         for d, b in enumerate(ends.tolist()):
             if begun[d][0] is not None:

@@ -128,6 +128,22 @@ def test_fingerprints_tell_which_passages_occur_twice():
         assert repeats.any() == expected
 
 
+def test_lattice_holds_each_piece_that_fits_and_nothing_else():
+    """Against a search for every piece at every position."""
+    pieces = sampled_pieces.Pieces(queries.piece_model())
+    number = {t.decode(): i for i, t in enumerate(pieces.text) if t and i not in pieces.byte}
+    units = [" international", " information", "漢字", "  ", " a", "\n"]
+    lattice, found, expected = sampled_pieces.Lattice(pieces, units), set(), set()
+    for start, unit in zip(lattice.start.tolist(), units):
+        for i in range(len(unit)):
+            first, n = lattice.first[start + i], lattice.ways[start + i]
+            found |= {(unit, i, int(lattice.size[w]), int(lattice.piece[w])) for w in range(first, first + n)}
+            byte = int(pieces.byte[ord(unit[i])]) if ord(unit[i]) < 128 else -ord(unit[i])
+            expected |= {(unit, i, k, number.get(unit[i:i + k], byte)) for k in range(1, len(unit) - i + 1)
+                         if k == 1 or unit[i:i + k] in number}
+    assert found == expected and len(lattice.size) == len(expected)
+
+
 def test_buckets_of_near_duplicates_are_never_broadcast(spark, monkeypatch):
     """The files behind a table of buckets are far smaller than the table."""
     plans = {}
