@@ -61,8 +61,8 @@ class Pieces:
         self.longest = max(by)
         self.table = {}
         for n in range(1, self.longest + 1):
-            h, i, w = (np.array(x, dtype=t) for x, t in zip(zip(*by[n]) if by[n] else ((), (), ()), (np.uint64, np.int32, np.float32)))
-            h = h * _SPREAD
+            h, i, w = zip(*by[n]) if by[n] else ((), (), ())
+            h, i, w = np.array(h, dtype=np.uint64) * _SPREAD, np.array(i, dtype=np.int32), np.array(w, dtype=np.float32)
             order = np.argsort(h)
             # By the first bits of the hash: 1 if it may be a piece's, 2 if a longer
             # piece may begin so, and the first piece from there on.
@@ -371,7 +371,7 @@ def encode(docs: DataFrame, model_file: str, samples: int = 2, seed: int = 0, id
     def segment(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, keys in batches:
             seeds = keys.to_numpy(zero_copy_only=False).astype(np.uint64)
-            for chunk in chunks(texts.to_pandas(), 1_000_000):  # each is given out at once, so that no batch gathers
+            for chunk in chunks(texts.to_pandas(), 300_000):  # each is given out at once, so that no batch gathers
                 known = chunk.fillna("").tolist()
                 found = sample_segmentations(shared.value, known, seeds[chunk.index], samples)
                 for text, rows in zip(known, found):
